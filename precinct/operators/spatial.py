@@ -164,7 +164,7 @@ def join_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key:
         .select("*", F.explode(F.sequence(F.floor(g.xmin / s), F.floor(g.xmax / s))).alias("_cx"))
         .select("*", F.explode(F.sequence(F.floor(g.ymin / s), F.floor(g.ymax / s))).alias("_cy"))
     )
-    cells = grid.shape_cells().select(*[F.col(k) for k in zone_key], "_zbox", "_cx", "_cy")
+    cells = grid.shape_cells()
     if grid.broadcast:
         cand = sh.join(F.broadcast(cells), ["_cx", "_cy"])
     else:

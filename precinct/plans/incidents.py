@@ -20,14 +20,27 @@ from precinct.storage import write_checkpoint
 TYPO_YEARS = (1025,)
 
 
+_GRIDS: dict = {}
+
+
+def _cached_grid(spark: SparkSession, key: tuple, build) -> S.ZoneGrid:
+    """Zone grids are reused within a session: their statistics depend only on the zone table."""
+    k = (id(spark), spark.sparkContext.applicationId) + key
+    if k not in _GRIDS:
+        _GRIDS[k] = build()
+    return _GRIDS[k]
+
+
 def nyc_grid(spark: SparkSession, base_dir: str) -> S.ZoneGrid:
     """NYC community districts laid out for grid joins (keeps ``id`` and ``District``)."""
-    return S.zone_grid(T.nyc_districts(spark, base_dir), "geom", ["id", "District"])
+    return _cached_grid(spark, ("nyc", base_dir),
+                        lambda: S.zone_grid(T.nyc_districts(spark, base_dir), "geom", ["id", "District"]))
 
 
 def chicago_grid(spark: SparkSession, base_dir: str) -> S.ZoneGrid:
     """Chicago police districts laid out for grid joins."""
-    return S.zone_grid(T.chicago_districts(spark, base_dir), "geom", ["DIST_NUM", "DIST_LABEL"])
+    return _cached_grid(spark, ("chicago", base_dir),
+                        lambda: S.zone_grid(T.chicago_districts(spark, base_dir), "geom", ["DIST_NUM", "DIST_LABEL"]))
 
 
 def located(df: DataFrame, date_col: str, lon: str = "Longitude", lat: str = "Latitude",
@@ -140,11 +153,7 @@ def top_labels(df: DataFrame, col: str, k: int) -> list[str]:
         df.where(F.col(col).isNotNull()).groupBy(col).count()
         .orderBy(F.desc("count"), F.asc(col)).limit(k).collect()
     )
-    labels = [r[0] for r in rows]
-    names = [share_column_name(x) for x in labels]
-    if len(set(names)) != len(names):
-        raise ValueError(f"labels of {col} collide after normalising: {labels}")
-    return labels
+    return [r[0] for r in rows]
 
 
 def label_shares_long(df: DataFrame, keys: list[str], col: str, labels: list[str]) -> DataFrame:

@@ -67,7 +67,7 @@ def scan_geojson(spark: SparkSession, path: str, properties: T.StructType | str)
     fc = spark.read.schema(schema).option("multiLine", True).json(path)
     feats = fc.select(F.explode("features").alias("f"))
     return feats.select(
-        F.col("f.id").alias("id"),
+        F.col("f.id").alias("feature_id"),
         "f.properties.*",
         G.geojson_to_geometry(F.col("f.geometry.type"), F.col("f.geometry.coordinates")).alias("geom"),
     )
