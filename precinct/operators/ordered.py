@@ -69,12 +69,41 @@ def ordered_ranks(df: DataFrame, part_cols: list[str], order_col: str, name: str
         df.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()),
         f"{name}_rows",
     )
+    v = value_positions(base.groupBy(*P, O).agg(F.count(F.lit(1)).alias("_c")), P, O, f"{name}_values")
+    ties = base.groupBy(*P, O, "_pid").agg(F.count(F.lit(1)).alias("_tc"))
+    tie_w = Window.partitionBy(*P, O).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ties = ties.select(*P, O, "_pid", F.coalesce(F.sum("_tc").over(tie_w), F.lit(0)).alias("_toff"))
+    ties = ties.join(v, _null_safe(ties, v, P + [O])).select(
+        *[ties[c] for c in P], ties[O], ties["_pid"], ties["_toff"], v["_c"], v["_less"], v["_dless"], v["_total"]
+    )
+    rn_local = F.row_number().over(Window.partitionBy(*P, O, "_pid").orderBy("_pos"))
+    rows = base.withColumn("_rn", rn_local)
+    out = rows.join(ties, _null_safe(rows, ties, P + [O, "_pid"]))
+    return out.select(
+        *[rows[c] for c in df.columns],
+        (out["_total"] - out["_less"] - out["_c"] + 1).cast("int").alias("rank_desc"),
+        (out["_less"] + 1).cast("int").alias("rank_asc"),
+        (out["_dless"] + 1).cast("int").alias("dense_rank_asc"),
+        (out["_less"] + out["_toff"] + out["_rn"]).cast("int").alias("row_number_asc"),
+    )
+
+
+def value_positions(values: DataFrame, part_cols: list[str], order_col: str, name: str = "values") -> DataFrame:
+    """For distinct values with counts ``_c``: rows below each value within its group.
+
+    Input: one row per (group, value) with its row count ``_c``. Output adds ``_less``
+    (rows with a smaller value), ``_dless`` (distinct smaller values) and ``_total``
+    (rows of the group). Values are range-partitioned and checkpointed so every task
+    holds one contiguous slice; the per-slice totals form a table with at most
+    (slices + groups) rows whose prefix sums are the slice offsets.
+    """
+    spark = values.sparkSession
+    P, O = part_cols, order_col
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    values = base.groupBy(*P, O).agg(F.count(F.lit(1)).alias("_c"))
     values = write_checkpoint(
         values.repartitionByRange(n_parts, *[F.col(c).asc_nulls_first() for c in P], F.col(O).asc_nulls_first())
         .withColumn("_rp", F.spark_partition_id()),
-        f"{name}_values",
+        name,
     )
     per_part = values.groupBy("_rp", *P).agg(F.sum("_c").alias("_sc"), F.count(F.lit(1)).alias("_nc"))
     before = Window.partitionBy(*P).orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,25 +120,35 @@ def ordered_ranks(df: DataFrame, part_cols: list[str], order_col: str, name: str
         F.coalesce(F.sum("_c").over(local), F.lit(0)).alias("_lc"),
         F.count(F.lit(1)).over(local).alias("_ln"),
     )
-    v = v.join(offsets, _null_safe(v, offsets, ["_rp"] + P)).select(
+    return v.join(offsets, _null_safe(v, offsets, ["_rp"] + P)).select(
         *[v[c] for c in P], v[O], v["_c"],
         (offsets["_off_c"] + v["_lc"]).alias("_less"),
         (offsets["_off_n"] + v["_ln"]).alias("_dless"),
         offsets["_total"],
     )
-    ties = base.groupBy(*P, O, "_pid").agg(F.count(F.lit(1)).alias("_tc"))
-    tie_w = Window.partitionBy(*P, O).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    ties = ties.select(*P, O, "_pid", F.coalesce(F.sum("_tc").over(tie_w), F.lit(0)).alias("_toff"))
-    ties = ties.join(v, _null_safe(ties, v, P + [O])).select(
-        *[ties[c] for c in P], ties[O], ties["_pid"], ties["_toff"], v["_c"], v["_less"], v["_dless"], v["_total"]
-    )
-    rn_local = F.row_number().over(Window.partitionBy(*P, O, "_pid").orderBy("_pos"))
-    rows = base.withColumn("_rn", rn_local)
-    out = rows.join(ties, _null_safe(rows, ties, P + [O, "_pid"]))
-    return out.select(
-        *[rows[c] for c in df.columns],
-        (out["_total"] - out["_less"] - out["_c"] + 1).cast("int").alias("rank_desc"),
-        (out["_less"] + 1).cast("int").alias("rank_asc"),
-        (out["_dless"] + 1).cast("int").alias("dense_rank_asc"),
-        (out["_less"] + out["_toff"] + out["_rn"]).cast("int").alias("row_number_asc"),
-    )
+
+
+def exact_quantiles(long: DataFrame, key: str, value: str, probs: list[float], name: str = "quantiles") -> DataFrame:
+    """Exact quantiles per key with linear interpolation at position p * (n - 1).
+
+    ``long`` holds one row per non-null value. Distinct values are counted (partial
+    aggregation), positioned with :func:`value_positions`, and only the values at the
+    two positions around each target are kept, so no task ever sorts a whole group.
+    Output: ``key`` and one double column ``q<i>`` per probability.
+    """
+    counts = long.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    pos = value_positions(counts, [key], value, name)
+    def at(k):
+        return (F.col("_less") <= k) & (k < F.col("_less") + F.col("_c"))
+
+    aggs = []
+    for i, p in enumerate(probs):
+        target = F.lit(p) * (F.col("_total") - 1)
+        lo, hi = F.floor(target), F.ceil(target)
+        aggs += [F.max(F.when(at(lo), F.col(value))).alias(f"_lo{i}"), F.max(F.when(at(hi), F.col(value))).alias(f"_hi{i}"),
+                 F.max(target - lo).alias(f"_fr{i}")]
+    got = pos.groupBy(key).agg(*aggs)
+    return got.select(key, *[
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(f"q{i}")
+        for i in range(len(probs))
+    ])
