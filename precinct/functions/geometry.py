@@ -292,6 +292,25 @@ def segments_intersect(a: Column, b: Column) -> Column:
     return boxes & (o1 * o2 <= 0) & (o3 * o4 <= 0)
 
 
+def segment_meets_box(e: Column, x0, y0, x1, y1) -> Column:
+    """Exact test of a closed segment against a closed axis-aligned box.
+
+    Separating axes: the two box axes (bounding-box overlap) and the segment's normal
+    (the four corners are not all strictly on one side of the segment's line).
+    """
+    overlap = (
+        (F.greatest(e.x1, e.x2) >= x0) & (F.least(e.x1, e.x2) <= x1)
+        & (F.greatest(e.y1, e.y2) >= y0) & (F.least(e.y1, e.y2) <= y1)
+    )
+    sides = [_orient(e.x1, e.y1, e.x2, e.y2, cx, cy) for cx, cy in ((x0, y0), (x1, y0), (x0, y1), (x1, y1))]
+    all_pos = sides[0] > 0
+    all_neg = sides[0] < 0
+    for o in sides[1:]:
+        all_pos = all_pos & (o > 0)
+        all_neg = all_neg & (o < 0)
+    return overlap & ~all_pos & ~all_neg
+
+
 def edges_in_box(edge_list: Column, xmin, ymin, xmax, ymax) -> Column:
     """Segments whose bounding box meets the given box."""
     return F.filter(

@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinct.functions import geometry as G
+from precinct.storage import write_checkpoint
 
 BROADCAST_EDGE_ENTRIES = 2_000_000
 BROADCAST_ZONES = 200_000
 DEFAULT_SALT = 8
+TARGET_CELLS = 100_000
 _EPS = 1e-9
 
 
@@ -43,6 +45,7 @@ class ZoneGrid:
     zone_count: int
     edge_cell_entries: int
     salt: int = DEFAULT_SALT
+    _point_cells: DataFrame | None = None
 
     @property
     def broadcast(self) -> bool:
@@ -57,18 +60,37 @@ class ZoneGrid:
         )
 
     def point_cells(self) -> DataFrame:
-        """One row per (zone, cell) with the zone edges that matter in that cell."""
+        """The point-cell table, built once per grid and kept as a checkpoint."""
+        if self._point_cells is None:
+            self._point_cells = write_checkpoint(self._build_point_cells(), "zone_cells")
+        return self._point_cells
+
+    def _build_point_cells(self) -> DataFrame:
+        """One row per (zone, cell) that can hold a matching point.
+
+        A cell that no zone edge touches (closed box) lies wholly inside or wholly
+        outside the zone; its centre decides, outside cells are dropped and inside
+        cells are flagged ``_interior`` so their points match with no test. Boundary
+        cells keep only the edges that matter there: those in the cell's horizontal band
+        that reach its left side or beyond (a ray cast to +x crosses nothing else).
+        """
         s = self.cell_size
+        pad = _EPS * max(s, 1.0)
         xs, ys = self._cell_ranges("_geom")
         cells = self.zones.select("*", F.explode(xs).alias("_cx")).select("*", F.explode(ys).alias("_cy"))
-        lo_x = F.col("_cx") * F.lit(s) - F.lit(_EPS * max(s, 1.0))
-        lo_y = F.col("_cy") * F.lit(s) - F.lit(_EPS * max(s, 1.0))
-        hi_y = (F.col("_cy") + 1) * F.lit(s) + F.lit(_EPS * max(s, 1.0))
-        kept = F.filter(
+        x0, y0 = F.col("_cx") * F.lit(s), F.col("_cy") * F.lit(s)
+        x1, y1 = (F.col("_cx") + 1) * F.lit(s), (F.col("_cy") + 1) * F.lit(s)
+        touching = F.exists("_edges", lambda e: G.segment_meets_box(e, x0 - pad, y0 - pad, x1 + pad, y1 + pad))
+        band = F.filter(
             "_edges",
-            lambda e: (F.greatest(e.y1, e.y2) >= lo_y) & (F.least(e.y1, e.y2) <= hi_y) & (F.greatest(e.x1, e.x2) >= lo_x),
+            lambda e: (F.greatest(e.y1, e.y2) >= y0 - pad) & (F.least(e.y1, e.y2) <= y1 + pad)
+            & (F.greatest(e.x1, e.x2) >= x0 - pad),
         )
-        return cells.withColumn("_cell_edges", kept).drop("_edges", "_geom")
+        centre_in = G.point_in_edges(x0 + F.lit(s / 2), y0 + F.lit(s / 2), F.col("_edges"))
+        cells = cells.withColumn("_interior", ~touching)
+        cells = cells.where(~F.col("_interior") | centre_in)
+        empty = F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
+        return cells.withColumn("_cell_edges", F.when(F.col("_interior"), empty).otherwise(band)).drop("_edges", "_geom")
 
     def shape_cells(self) -> DataFrame:
         """One row per (zone, cell) carrying only the zone key columns and bounding box."""
@@ -88,9 +110,12 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
               salt: int = DEFAULT_SALT) -> ZoneGrid:
     """Prepare areal zones (polygons, multi-polygons) for grid joins.
 
-    One small statistics job over the zone table picks the cell size (half the median
-    zone extent, but never so small that the largest zone spans more than 128 cells a
-    side) and bounds the size of the cell table, which decides broadcasting.
+    One small statistics job over the zone table picks the cell size and a second bounds
+    the size of the cell table, which decides broadcasting. A zone of median extent
+    spans ``k`` cells a side, with ``k`` up to 16 while the zones are few (fine cells make
+    most cells interior, so most points need no exact test) and falling towards 1 as
+    the zone count grows, so the cell table stays near ``TARGET_CELLS`` rows; the
+    largest zone never spans more than 256 cells a side.
     """
     z = (
         zones.where(F.col(geom).isNotNull() & F.col(geom).kind.isin(*G.AREAL_KINDS))
@@ -107,7 +132,8 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
     if cell_size is None:
         median_ext = float(stats["median_ext"] or 0.0)
         max_ext = float(stats["max_ext"] or 0.0)
-        cell_size = max(median_ext / 2.0, max_ext / 128.0)
+        k = min(16.0, max(1.0, math.sqrt(TARGET_CELLS / max(n, 1))))
+        cell_size = max(median_ext / k, max_ext / 256.0)
         if not cell_size or not math.isfinite(cell_size):
             cell_size = 1e-3
     s = F.lit(cell_size)
@@ -146,7 +172,8 @@ def join_points_to_zones(points: DataFrame, grid: ZoneGrid, x: str, y: str) -> D
         joined = pts.join(F.broadcast(cells), ["_cx", "_cy"])
     else:
         joined = _salted_join(pts, cells, ["_cx", "_cy"], grid.salt)
-    return joined.where(G.point_in_edges(px, py, F.col("_cell_edges"))).drop("_cx", "_cy", "_cell_edges")
+    hit = F.when(F.col("_interior"), F.lit(True)).otherwise(G.point_in_edges(px, py, F.col("_cell_edges")))
+    return joined.where(hit).drop("_cx", "_cy", "_cell_edges", "_interior")
 
 
 def join_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key: list[str]) -> DataFrame:

@@ -72,3 +72,73 @@ def point_in_polygons(p, polys) -> bool:
         if inside:
             return True
     return False
+
+
+def shape_from_wkt(text: str):
+    """(kind, parts) with exact vertices for any 2-D WKT accepted by the library, or None."""
+    if text is None:
+        return None
+    t = text.strip()
+    m = re.match(r"^([A-Za-z]+)\s*(\(.*\))\s*$", t, re.S)
+    if not m:
+        return None
+    kind = m.group(1).upper()
+    body = re.sub(rf"({_NUM})\s+({_NUM})", r"[\1,\2]", m.group(2).replace("(", "[").replace(")", "]"))
+    try:
+        data = json.loads(body)
+    except ValueError:
+        return None
+    def conv(ring):
+        return [(_frac(x), _frac(y)) for x, y in ring]
+
+    if kind == "POINT":
+        return kind, [[conv(data)]]
+    if kind == "POLYGON":
+        return kind, [[conv(r) for r in data]]
+    if kind == "MULTIPOLYGON":
+        return kind, [[conv(r) for r in p] for p in data]
+    if kind == "LINESTRING":
+        return kind, [[conv(data)]]
+    return None
+
+
+def _segments(kind, parts):
+    for p in parts:
+        for ring in p:
+            n = len(ring)
+            if kind in ("POLYGON", "MULTIPOLYGON"):
+                for i in range(n):
+                    yield ring[i], ring[(i + 1) % n]
+            elif n == 1:
+                yield ring[0], ring[0]
+            else:
+                for i in range(n - 1):
+                    yield ring[i], ring[i + 1]
+
+
+def _orient(a, b, c):
+    v = (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+    return (v > 0) - (v < 0)
+
+
+def _seg_hit(a1, a2, b1, b2) -> bool:
+    if max(a1[0], a2[0]) < min(b1[0], b2[0]) or max(b1[0], b2[0]) < min(a1[0], a2[0]):
+        return False
+    if max(a1[1], a2[1]) < min(b1[1], b2[1]) or max(b1[1], b2[1]) < min(a1[1], a2[1]):
+        return False
+    return _orient(a1, a2, b1) * _orient(a1, a2, b2) <= 0 and _orient(b1, b2, a1) * _orient(b1, b2, a2) <= 0
+
+
+def shapes_intersect(a, b) -> bool:
+    """Closed intersection of a shape (kind, parts) with polygons ``b`` (list of polygons)."""
+    kind, parts = a
+    b_shape = ("MULTIPOLYGON", b)
+    for s1 in _segments(kind, parts):
+        for s2 in _segments(*b_shape):
+            if _seg_hit(*s1, *s2):
+                return True
+    if any(point_in_polygons(p[0][0], b) for p in parts):
+        return True
+    if kind in ("POLYGON", "MULTIPOLYGON"):
+        return any(point_in_polygons(p[0][0], parts) for p in b)
+    return False
