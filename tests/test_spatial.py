@@ -12,6 +12,16 @@ from precinct.plans import incidents as I
 from precinct.plans import shapes
 
 
+def _box(polys):
+    xs = [x for p in polys for r in p for x, _ in r]
+    ys = [y for p in polys for r in p for _, y in r]
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def _in_box(p, box):
+    return box[0] <= p[0] <= box[2] and box[1] <= p[1] <= box[3]
+
+
 def _nyc_zones(base):
     con = duckdb.connect()
     return [(d, rings_from_geojson(t, c)) for d, t, c in con.execute(
@@ -19,7 +29,7 @@ def _nyc_zones(base):
 
 
 def _brute_point_pairs(base, table, key, date_col):
-    zones = _nyc_zones(base)
+    zones = [(d, polys, _box(polys)) for d, polys in _nyc_zones(base)]
     con = duckdb.connect()
     where = "Latitude IS NOT NULL AND Longitude IS NOT NULL"
     if date_col:
@@ -29,8 +39,8 @@ def _brute_point_pairs(base, table, key, date_col):
     out = Counter()
     for k, x, y in rows:
         p = (Fraction(x), Fraction(y))
-        for d, polys in zones:
-            if point_in_polygons(p, polys):
+        for d, polys, box in zones:
+            if _in_box(p, box) and point_in_polygons(p, polys):
                 out[(k, d)] += 1
     return out
 
