@@ -313,3 +313,58 @@ def camera_counts_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = _district_counts(pairs, "cameras_in_district")
     rank = F.rank().over(Window.orderBy(F.desc("cameras_in_district"))).cast("int")
     return counts.select("District", "cameras_in_district", rank.alias("rank"))
+
+
+# Reference SQL (DuckDB dialect) for the district tables, stated over the pair tables
+# (views ``complaint_pairs``, ``arrest_pairs`` and ``camera_pairs``); used by the tests.
+def _in_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+INCIDENTS_PER_DISTRICT_MONTH_SQL = """
+SELECT District, CRIME_YEAR, CRIME_MONTH, count(*) AS incident_count
+FROM complaint_pairs GROUP BY ALL
+"""
+
+OFFENCE_CLASS_SHARES_SQL = f"""
+SELECT District, CRIME_YEAR, CRIME_MONTH,
+       avg(CASE WHEN OFNS_DESC IN ({_in_list(VIOLENT_OFFENCES)}) THEN 1.0 ELSE 0.0 END) AS pct_violent_crimes,
+       avg(CASE WHEN OFNS_DESC IN ({_in_list(PROPERTY_OFFENCES)}) THEN 1.0 ELSE 0.0 END) AS pct_property_crimes,
+       avg(CASE WHEN OFNS_DESC IS NOT NULL AND OFNS_DESC NOT IN ({_in_list(VIOLENT_OFFENCES)})
+                 AND OFNS_DESC NOT IN ({_in_list(PROPERTY_OFFENCES)}) THEN 1.0 ELSE 0.0 END) AS pct_other_offenses
+FROM complaint_pairs GROUP BY ALL
+"""
+
+TOP_OFFENCE_SHARES_SQL = """
+WITH top AS (
+  SELECT OFNS_DESC AS offence FROM complaint_pairs WHERE OFNS_DESC IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 15),
+grp AS (SELECT District, CRIME_YEAR, CRIME_MONTH, count(*) AS n FROM complaint_pairs GROUP BY ALL),
+hits AS (SELECT District, CRIME_YEAR, CRIME_MONTH, OFNS_DESC AS offence, count(*) AS c
+         FROM complaint_pairs WHERE OFNS_DESC IN (SELECT offence FROM top) GROUP BY ALL)
+SELECT g.District, g.CRIME_YEAR, g.CRIME_MONTH, t.offence,
+       'pct_' || replace(lower(t.offence), ' ', '_') AS column_name,
+       coalesce(h.c, 0) / g.n AS share
+FROM grp g, top t
+LEFT JOIN hits h ON h.District IS NOT DISTINCT FROM g.District AND h.CRIME_YEAR IS NOT DISTINCT FROM g.CRIME_YEAR
+     AND h.CRIME_MONTH IS NOT DISTINCT FROM g.CRIME_MONTH AND h.offence = t.offence
+"""
+
+PERIOD_COVERAGE_SQL = """
+SELECT District, CRIME_YEAR, count(DISTINCT CRIME_MONTH)::INT AS num_distinct_months,
+       list_sort(list_distinct(list(CRIME_MONTH))) AS months_list, count(DISTINCT CRIME_MONTH) > 4 AS covered
+FROM complaint_pairs WHERE CRIME_YEAR IS NOT NULL AND CRIME_MONTH IS NOT NULL GROUP BY ALL
+"""
+
+OFFENCE_COUNTS_WITH_TOTALS_SQL = """
+WITH c AS (SELECT District, ARREST_YEAR, ARREST_MONTH, OFNS_DESC, count(*) AS crime_count
+           FROM arrest_pairs GROUP BY ALL)
+SELECT *, CASE WHEN ARREST_YEAR IS NOT NULL AND ARREST_MONTH IS NOT NULL
+               THEN sum(crime_count) OVER (PARTITION BY District, ARREST_YEAR, ARREST_MONTH) END AS total_crimes
+FROM c
+"""
+
+CAMERA_COUNTS_BY_DISTRICT_SQL = """
+SELECT District, count(*) AS cameras_in_district, rank() OVER (ORDER BY count(*) DESC)::INT AS rank
+FROM camera_pairs GROUP BY District
+"""
