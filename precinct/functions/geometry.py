@@ -31,16 +31,29 @@ def _vertices(parts: Column) -> Column:
     return F.flatten(F.flatten(parts))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and hand it to ``body`` as a lambda variable.
+
+    Spark would otherwise re-evaluate a sub-expression at every place it is used; this
+    keeps each parse step to a single evaluation per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def _bbox_struct(kind: Column, parts: Column) -> Column:
-    verts = _vertices(parts)
-    return F.struct(
-        kind.alias("kind"),
-        parts.alias("parts"),
-        F.array_min(F.transform(verts, lambda v: v[0])).alias("xmin"),
-        F.array_min(F.transform(verts, lambda v: v[1])).alias("ymin"),
-        F.array_max(F.transform(verts, lambda v: v[0])).alias("xmax"),
-        F.array_max(F.transform(verts, lambda v: v[1])).alias("ymax"),
-    )
+    def build(verts):
+        xs = F.transform(verts, lambda v: v[0])
+        ys = F.transform(verts, lambda v: v[1])
+        return let(F.struct(xs.alias("x"), ys.alias("y")), lambda c: F.struct(
+            kind.alias("kind"),
+            parts.alias("parts"),
+            F.array_min(c.x).alias("xmin"),
+            F.array_min(c.y).alias("ymin"),
+            F.array_max(c.x).alias("xmax"),
+            F.array_max(c.y).alias("ymax"),
+        ))
+
+    return let(_vertices(parts), build)
 
 
 def _well_formed(kind: Column, parts: Column) -> Column:
@@ -92,23 +105,29 @@ def wkt_to_geometry(wkt: Column) -> Column:
     The type word may be in any case and surrounding white space is allowed.
     Null, blank, bare numbers, ``EMPTY`` and malformed coordinate lists give null.
     """
-    text = F.regexp_replace(wkt.cast("string"), r"^\s+|\s+$", "")
-    kind = F.upper(F.regexp_extract(text, r"^([A-Za-z]+)\s*\(", 1))
-    body = F.regexp_replace(text, r"^[A-Za-z]+\s*", "")
-    body_json = F.regexp_replace(F.translate(body, "()", "[]"), _PAIR, "[$1,$2]")
-    parts = _from_json_parts(kind, body_json)
-    known = kind.isin("POINT", "LINESTRING", "POLYGON", "MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON")
-    return F.when(known & _well_formed(kind, parts), _bbox_struct(kind, parts))
+    def split(text):
+        kind = F.upper(F.regexp_extract(text, r"^([A-Za-z]+)\s*\(", 1))
+        body = F.regexp_replace(text, r"^[A-Za-z]+\s*", "")
+        body_json = F.regexp_replace(F.translate(body, "()", "[]"), _PAIR, "[$1,$2]")
+        return F.struct(kind.alias("k"), body_json.alias("j"))
+
+    def parse(kj):
+        known = kj.k.isin("POINT", "LINESTRING", "POLYGON", "MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON")
+        return F.when(known, let(_from_json_parts(kj.k, kj.j), lambda parts: F.when(
+            _well_formed(kj.k, parts), _bbox_struct(kj.k, parts))))
+
+    text = F.trim(wkt.cast("string"), F.lit(" \t\r\n\f\u000b"))
+    return let(let(text, split), parse)
 
 
 def geojson_to_geometry(geom_type: Column, coordinates: Column) -> Column:
     """Geometry from a GeoJSON ``type`` and its ``coordinates`` JSON text."""
-    kind = F.upper(F.trim(geom_type))
-    parts = _from_json_parts(
-        kind,
-        F.when(kind == "POINT", F.concat(F.lit("["), coordinates, F.lit("]"))).otherwise(coordinates),
-    )
-    return F.when(_well_formed(kind, parts), _bbox_struct(kind, parts))
+    def parse(kind):
+        text = F.when(kind == "POINT", F.concat(F.lit("["), coordinates, F.lit("]"))).otherwise(coordinates)
+        return let(_from_json_parts(kind, text),
+                   lambda parts: F.when(_well_formed(kind, parts), _bbox_struct(kind, parts)))
+
+    return let(F.upper(F.trim(geom_type)), parse)
 
 
 def point_geometry(x: Column, y: Column) -> Column:

@@ -179,15 +179,45 @@ def join_points_to_zones(points: DataFrame, grid: ZoneGrid, x: str, y: str) -> D
 def join_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key: list[str]) -> DataFrame:
     """Inner join of any geometries to every zone they share at least one point with.
 
-    ``zone_key`` must identify a zone uniquely; the full zone geometry is joined back
-    on it for the exact test. Output: the shape's columns followed by the zone's kept
-    columns.
+    A shape whose bounding box lies in one grid cell (the usual case for buildings and
+    landmarks against districts) meets exactly one cell row per zone: in an interior
+    cell it matches outright, in a boundary cell only that cell's zone edges are
+    tested. Larger shapes take the general path. ``zone_key`` must identify a zone
+    uniquely. Output: the shape's columns followed by the zone's kept columns.
     """
+    s = F.lit(grid.cell_size)
+    g = F.col(geom)
+    single = (F.floor(g.xmin / s) == F.floor(g.xmax / s)) & (F.floor(g.ymin / s) == F.floor(g.ymax / s))
+    # Parsed once and kept, so both paths read the parsed shapes instead of parsing twice.
+    base = write_checkpoint(shapes.where(g.isNotNull()).withColumn("_single", single), "parsed_shapes")
+    small = _small_shapes_to_zones(base.where("_single").drop("_single"), geom, grid)
+    large = _large_shapes_to_zones(base.where(~F.col("_single")).drop("_single"), geom, grid, zone_key)
+    return small.unionByName(large)
+
+
+def _small_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid) -> DataFrame:
+    s = F.lit(grid.cell_size)
+    g = F.col(geom)
+    sh = (shapes.withColumn("_sedges", G.edges(g))
+          .withColumn("_cx", F.floor(g.xmin / s)).withColumn("_cy", F.floor(g.ymin / s)))
+    cells = grid.point_cells()
+    if grid.broadcast:
+        cand = sh.join(F.broadcast(cells), ["_cx", "_cy"])
+    else:
+        cand = _salted_join(sh, cells, ["_cx", "_cy"], grid.salt)
+    ze = F.col("_cell_edges")
+    edge_hit = F.exists("_sedges", lambda a: F.exists(ze, lambda b: G.segments_intersect(a, b)))
+    shape_in_zone = F.exists(g.parts, lambda p: G.point_in_edges(p[0][0][0], p[0][0][1], ze))
+    zone_in_shape = g.kind.isin(*G.AREAL_KINDS) & F.exists(ze, lambda e: G.point_in_edges(e.x1, e.y1, F.col("_sedges")))
+    hit = F.when(F.col("_interior"), F.lit(True)).otherwise(edge_hit | shape_in_zone | zone_in_shape)
+    return cand.where(hit).drop("_cx", "_cy", "_cell_edges", "_interior", "_sedges")
+
+
+def _large_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key: list[str]) -> DataFrame:
     s = F.lit(grid.cell_size)
     g = F.col(geom)
     sh = (
-        shapes.where(g.isNotNull())
-        .withColumn("_sedges", G.edges(g))
+        shapes.withColumn("_sedges", G.edges(g))
         .select("*", F.explode(F.sequence(F.floor(g.xmin / s), F.floor(g.xmax / s))).alias("_cx"))
         .select("*", F.explode(F.sequence(F.floor(g.ymin / s), F.floor(g.ymax / s))).alias("_cy"))
     )

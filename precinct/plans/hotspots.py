@@ -30,22 +30,73 @@ def dense_cells(points: DataFrame, x: str, y: str, cell: float, min_points: int)
     return counts.where(F.col("n") >= min_points)
 
 
-def connected_cells(cells: DataFrame) -> DataFrame:
-    """Label each dense cell with the smallest cell id of its 8-connected component."""
+BLOCK = 64
+
+
+def connected_cells(cells: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Label each dense cell with the smallest cell id of its 8-connected component.
+
+    Two levels: inside each block of ``block`` x ``block`` cells an exact search finds
+    the local components (a bounded group per task); then only the links between local
+    components of neighbouring blocks are propagated with joins (smallest label wins,
+    plus pointer jumping) until nothing changes. Rounds grow with the number of blocks a
+    component spans, not with its width in cells.
+    """
+    # Defined here so it travels to Python workers by value.
+    def _local_components(pdf):
+        """Connected components of the dense cells of one block (at most BLOCK x BLOCK cells)."""
+        import pandas as pd
+
+        ids = {(int(x), int(y)): int(i) for x, y, i in zip(pdf["cx"], pdf["cy"], pdf["id"])}
+        label: dict = {}
+        for start in ids:
+            if start in label:
+                continue
+            comp, stack = [], [start]
+            label[start] = None
+            while stack:
+                c = stack.pop()
+                comp.append(c)
+                for dx in (-1, 0, 1):
+                    for dy in (-1, 0, 1):
+                        n = (c[0] + dx, c[1] + dy)
+                        if n in ids and n not in label:
+                            label[n] = None
+                            stack.append(n)
+            low = min(ids[c] for c in comp)
+            for c in comp:
+                label[c] = low
+        return pd.DataFrame({"cx": [c[0] for c in ids], "cy": [c[1] for c in ids], "local": [label[c] for c in ids]})
+
     cid = F.col("cx") * F.lit(1 << 32) + F.col("cy")
-    nodes = write_checkpoint(cells.select("cx", "cy", cid.alias("label")), "hotspot_labels")
+    c = cells.select("cx", "cy", cid.alias("id"),
+                     F.floor(F.col("cx") / block).alias("bx"), F.floor(F.col("cy") / block).alias("by"))
+    local = c.groupBy("bx", "by").applyInPandas(
+        _local_components, "cx long, cy long, local long")
+    local = write_checkpoint(local.join(c.select("cx", "cy", "bx", "by"), ["cx", "cy"]), "hotspot_local")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    probe = local.select(F.explode(offsets).alias("o"), "cx", "cy", "bx", "by", "local").select(
+        (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"),
+        F.col("bx").alias("_bx"), F.col("by").alias("_by"), F.col("local").alias("a"))
+    links = probe.join(local, ["cx", "cy"]).where((F.col("bx") != F.col("_bx")) | (F.col("by") != F.col("_by")))
+    links = write_checkpoint(links.select("a", F.col("local").alias("b")).distinct(), "hotspot_links")
+    nodes = write_checkpoint(local.select(F.col("local").alias("id")).distinct().withColumn("label", F.col("id")),
+                             "hotspot_nodes")
     while True:
-        sent = nodes.select(F.explode(offsets).alias("o"), "cx", "cy", "label").select(
-            (F.col("cx") + F.col("o.dx")).alias("cx"), (F.col("cy") + F.col("o.dy")).alias("cy"), "label")
-        best = sent.groupBy("cx", "cy").agg(F.min("label").alias("best"))
-        upd = nodes.join(best, ["cx", "cy"], "left").select(
-            "cx", "cy", F.least("label", F.coalesce("best", "label")).alias("label"),
-            (F.coalesce("best", "label") < F.col("label")).alias("_changed"))
-        upd = write_checkpoint(upd, "hotspot_labels")
-        if upd.where("_changed").limit(1).count() == 0:
-            return upd.drop("_changed")
+        sent = links.join(nodes, links["a"] == nodes["id"]).select(F.col("b").alias("id"), "label")
+        best = sent.groupBy("id").agg(F.min("label").alias("best"))
+        hop = nodes.join(best, "id", "left").select(
+            "id", F.least("label", F.coalesce("best", "label")).alias("label"), F.col("label").alias("_old"))
+        parent = nodes.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
+        jumped = hop.join(parent, hop["label"] == parent["_pid"], "left").select(
+            "id", F.least("label", F.coalesce("_plabel", "label")).alias("label"), "_old")
+        upd = write_checkpoint(jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old"),
+                               "hotspot_nodes")
         nodes = upd.drop("_changed")
+        if upd.where("_changed").limit(1).count() == 0:
+            break
+    out = local.join(nodes, local["local"] == nodes["id"])
+    return out.select("cx", "cy", "label")
 
 
 def clusters(points: DataFrame, x: str, y: str, cell: float = DEFAULT_CELL,
