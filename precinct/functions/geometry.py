@@ -191,15 +191,15 @@ def geojson_type(geom: Column) -> Column:
 
 
 def n_parts(geom: Column) -> Column:
-    return F.size(geom.parts)
+    return F.when(geom.isNotNull(), F.size(geom.parts))
 
 
 def n_rings(geom: Column) -> Column:
-    return F.size(F.flatten(geom.parts))
+    return F.when(geom.isNotNull(), F.size(F.flatten(geom.parts)))
 
 
 def n_vertices(geom: Column) -> Column:
-    return F.size(_vertices(geom.parts))
+    return F.when(geom.isNotNull(), F.size(_vertices(geom.parts)))
 
 
 def _ring_signed_area2(r: Column) -> Column:
