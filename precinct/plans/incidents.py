@@ -89,15 +89,10 @@ def incidents_per_district_month(spark: SparkSession, base_dir: str) -> DataFram
     return pairs.groupBy("District", "CRIME_YEAR", "CRIME_MONTH").agg(F.count(F.lit(1)).alias("incident_count"))
 
 
-def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def join_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many located complaints found a district: a check on the spatial assignment."""
     c = T.read_table(spark, base_dir, "complaints")
-    located_rows = located(c.select("CMPLNT_FR_DT", "Latitude", "Longitude"), "CMPLNT_FR_DT").agg(
-        F.count(F.lit(1)).alias("located_rows"))
+    located_rows = located(c.select("CMPLNT_FR_DT", "Latitude", "Longitude"), "CMPLNT_FR_DT").count()
     pairs = write_checkpoint(complaint_pairs(spark, base_dir).select("_rid", "CMPLNT_NUM", "District"),
                              "coverage_pairs")
     matched = pairs.agg(
@@ -106,10 +101,9 @@ def join_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("CMPLNT_NUM").alias("distinct_complaints"),
         F.count_distinct("District").alias("distinct_districts"),
     )
-    out = _one_row_join(located_rows, matched)
-    return out.select(
-        "located_rows", "matched_pairs", "matched_rows",
-        (F.col("located_rows") - F.col("matched_rows")).alias("unmatched_rows"),
+    return matched.select(
+        F.lit(located_rows).cast("bigint").alias("located_rows"), "matched_pairs", "matched_rows",
+        (F.lit(located_rows) - F.col("matched_rows")).cast("bigint").alias("unmatched_rows"),
         "distinct_complaints", "distinct_districts",
     )
 

@@ -50,22 +50,37 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def _table_location(spark: SparkSession, table: str) -> tuple[str, str]:
+    database, _, name = table.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    ensure_database(spark, database)
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return f"`{database}`.`{name}`", f"{root}/{name}"
+
+
+def _register(spark: SparkSession, qualified: str, location: str) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {qualified}")
+
+
 def append_table(df: DataFrame, table: str, sort_first_column: bool = True) -> None:
-    """Create the database and table from the frame's schema if missing, then append.
+    """Create the database and table if missing, then append the rows.
 
-    Rows are sorted within each written file by the first column, the table's sort key,
-    so Parquet min/max statistics can skip files on that column.
+    The table's files live at its database location and the catalog entry points at
+    them, so a new session (or a catalog that forgot the table) picks up the rows
+    appended before. Rows are sorted within each written file by the first column, the
+    table's sort key, so Parquet min/max statistics can skip files on that column.
     """
-    database, _, _ = table.rpartition(".")
-    if database:
-        ensure_database(df.sparkSession, database)
+    spark = df.sparkSession
+    qualified, location = _table_location(spark, table)
     out = df.sortWithinPartitions(df.columns[0]) if sort_first_column else df
-    out.write.mode("append").format("parquet").saveAsTable(table)
+    out.write.mode("append").parquet(location)
+    _register(spark, qualified, location)
 
 
 def replace_table(df: DataFrame, table: str) -> None:
     """Replace a table's contents with ``df``; running it twice leaves the same table."""
-    database, _, _ = table.rpartition(".")
-    if database:
-        ensure_database(df.sparkSession, database)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    spark = df.sparkSession
+    qualified, location = _table_location(spark, table)
+    df.write.mode("overwrite").parquet(location)
+    _register(spark, qualified, location)
