@@ -247,3 +247,14 @@ def merged_fill_defaults(spark: SparkSession, base_dir: str, table: str = FILLED
 def merged_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nulls per column of the merged rows (padding counts as null)."""
     return profile.profile_nulls(merged_rows(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for the radix codes.
+IUCR_RADIX_CODES_SQL = """
+SELECT IUCR AS iucr,
+       CASE WHEN regexp_full_match(IUCR, '[0-9A-Va-v]+') THEN list_reduce(
+            list_transform(string_split(upper(IUCR), ''), lambda c: (strpos('0123456789ABCDEFGHIJKLMNOPQRSTUV', c) - 1)::BIGINT),
+            lambda a, b: a * 32 + b) END AS iucr_int,
+       count(*) AS rows
+FROM chicago_crimes GROUP BY IUCR
+"""

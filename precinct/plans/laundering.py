@@ -244,3 +244,34 @@ SELECT {_FIELDS_SQL}
 FROM kept
 WHERE regexp_matches(f[1], '\\d{{4}}/\\d{{2}}/\\d{{2}} \\d{{2}}:\\d{{2}}')
 """
+
+TRANSACTION_AMOUNT_SUMMARY_SQL = f"""
+WITH t AS ({LABELLED_TRANSACTIONS_SQL}),
+u AS (
+  SELECT 'Currency' AS group_by, Currency AS group_value, Amount FROM t UNION ALL
+  SELECT 'Transaction_Type', Transaction_Type, Amount FROM t UNION ALL
+  SELECT 'Flag', Flag, Amount FROM t UNION ALL
+  SELECT 'From_ID', From_ID, Amount FROM t UNION ALL
+  SELECT 'Suspicious_Type', Suspicious_Type, Amount FROM t)
+SELECT group_by, group_value, count(*) AS Transaction_Count, count(Amount) AS Amount_Count,
+       sum(Amount) AS Total_Amount, avg(Amount) AS Average_Amount, max(Amount) AS Max_Amount
+FROM u GROUP BY ALL
+"""
+
+TRANSACTION_ENRICHMENT_SQL = f"""
+WITH t AS ({LABELLED_TRANSACTIONS_SQL}),
+p AS (SELECT *, try_strptime(Timestamp, '%Y/%m/%d %H:%M') AS ts FROM t)
+SELECT Timestamp, From_ID, To_ID, Currency, Amount, Suspicious_Type,
+       CASE WHEN Amount < 1000 THEN 'Small' WHEN Amount < 10000 THEN 'Medium'
+            WHEN Amount IS NOT NULL THEN 'Large' END AS amount_category,
+       Amount > 10000 AS is_large, coalesce(0.2 * Amount, 0.0) AS tax, ts AS event_time,
+       ts::DATE AS event_date, strftime(ts, '%H:%M:%S') AS event_clock, year(ts)::INT AS event_year,
+       month(ts)::INT AS event_month, day(ts)::INT AS event_day
+FROM p
+"""
+
+TRANSACTION_NULL_PROFILE_SQL = f"WITH t AS ({LABELLED_TRANSACTIONS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in AMOUNT_FIELDS else "") + ") AS null_count, count(*) AS row_count FROM t"
+    for c in FIELDS + ["Suspicious_Type"]
+)
