@@ -7,7 +7,7 @@ data lives. District geometry is parsed once into the geometry struct of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,19 +30,30 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ordered lines: ``source_file``, ``line_no`` (1-based), ``value``.
 
-    Each file is read whole (``wholetext``) and split on line breaks, so the line
-    position is exact however the file would have been split; a trailing carriage
-    return stays part of its line, as in a plain line read.
+    Files are read line by line in their normal splits, so a huge file spreads over many
+    tasks; only line feeds end a line, so a carriage return stays part of it. Within a split, a row's position follows line order; each split's line count
+    goes to a small table (one row per split) whose per-file prefix sums give every split
+    its first line number. The lines are checkpointed first so positions stay fixed.
     """
-    files = (
-        spark.read.option("wholetext", True).text(path)
-        .select(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("source_file"), "value")
+    from precinct.storage import write_checkpoint
+
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
     )
-    lines = files.select(
-        "source_file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "value"),
+    raw = write_checkpoint(raw, "text_lines")
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_path", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    local = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos"))
+    lines = raw.withColumn("_i", local).join(splits, ["_path", "_block"])
+    return lines.select(
+        F.regexp_extract(F.col("_path"), r"([^/]*)$", 1).alias("source_file"),
+        (F.col("_first") + F.col("_i")).cast("long").alias("line_no"),
+        "value",
     )
-    return lines.select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
 
 
 def scan_geojson(spark: SparkSession, path: str, properties: T.StructType | str) -> DataFrame:
