@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from precinct.functions import dates as D
 from precinct.operators import profile
+from precinct.operators.columns import conform_to_schema, union_aligned
 from precinct.plans import incidents as I
+from precinct.sources import sinks
 from precinct.sources import tables as TB
 from precinct.storage import append_table, output_path, replace_table, write_checkpoint
 
@@ -36,17 +38,6 @@ _CHI_KEEP = ["ID", "Date", "Description", "Primary_Type", "IUCR", "Arrest", "Dom
              "Y_Coordinate", "District", "Case_Number", "Location_Description", "Ward"]
 
 
-def union_aligned(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name, padding columns a frame lacks with typed nulls.
-
-    A side's real value is never overwritten; duplicates are kept.
-    """
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def merged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """NYC arrest pairs and Chicago crime pairs on common column names (lazy)."""
     nyc = I.arrest_pairs(spark, base_dir, columns=_NYC_KEEP).withColumnsRenamed(NYC_TO_COMMON)
@@ -101,26 +92,9 @@ def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean(merged_rows(spark, base_dir))
 
 
-SINGLE_FILE_ROWS = 5_000_000
-
-
-def write_csv_table(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROWS) -> DataFrame:
-    """Write ``df`` as CSV with a header and return it read back from Parquet first.
-
-    The frame is checkpointed once; when its row count (from Parquet metadata) is at
-    most ``single_file_rows`` the CSV is one file, otherwise every task writes its own
-    part in parallel rather than funnelling the table through one writer.
-    """
-    rows = write_checkpoint(df, "csv_source")
-    n = rows.count()
-    out = rows.coalesce(1) if n <= single_file_rows else rows
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return rows
-
-
 def clean_merged(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned two-city table, also exported as CSV with a header."""
-    return write_csv_table(cleaned_rows(spark, base_dir), output_path(spark, "clean_merged_csv"))
+    return sinks.write_csv(cleaned_rows(spark, base_dir), output_path(spark, "clean_merged_csv"))
 
 
 _COUNT_COLUMNS = ["City", "year", "weekday_name", "race", "sex", "Arrest", "Primary_Type"]
@@ -210,33 +184,6 @@ def iucr_radix_codes(spark: SparkSession, base_dir: str, base: int = 32) -> Data
     )
 
 
-def _default_for(dt: T.DataType):
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.lit(0).cast(dt)
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.lit(0.0).cast(dt)
-    if isinstance(dt, T.DecimalType):
-        return F.lit(0).cast(dt)
-    if isinstance(dt, T.StringType):
-        return F.lit("")
-    if isinstance(dt, T.BooleanType):
-        return F.lit(False)
-    return None
-
-
-def conform_to_schema(df: DataFrame, fill_defaults: bool = False) -> DataFrame:
-    """Shape rows for a warehouse table; with ``fill_defaults`` every null becomes its
-    type's default (0, 0.0, '' or false) so the table can declare columns not null."""
-    if not fill_defaults:
-        return df
-    cols = []
-    for f in df.schema.fields:
-        d = _default_for(f.dataType)
-        c = F.col(f"`{f.name}`")
-        cols.append((F.coalesce(c, d) if d is not None else c).alias(f.name))
-    return df.select(*cols)
-
-
 def merged_fill_defaults(spark: SparkSession, base_dir: str, table: str = FILLED_TABLE) -> DataFrame:
     """Merged rows with nulls replaced by type defaults, replacing the warehouse table."""
     rows = conform_to_schema(merged_rows(spark, base_dir), fill_defaults=True)
