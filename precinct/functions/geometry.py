@@ -355,3 +355,21 @@ def intersects(a: Column, a_edges: Column, b: Column, b_edges: Column) -> Column
         b.parts, lambda p: point_in_edges(p[0][0][0], p[0][0][1], a_edges)
     )
     return edge_hit | a_in_b | b_in_a
+
+
+def point_segment_distance(px: Column, py: Column, e: Column) -> Column:
+    """Planar distance from a point to a closed segment (zero-length segments included)."""
+    dx, dy = e.x2 - e.x1, e.y2 - e.y1
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0),
+                                                         ((px - e.x1) * dx + (py - e.y1) * dy) / F.when(len2 > 0, len2))))
+    t = F.coalesce(t, F.lit(0.0))
+    qx, qy = e.x1 + t * dx, e.y1 + t * dy
+    return F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
+
+
+def distance_to_shape(px: Column, py: Column, geom: Column, edge_list: Column) -> Column:
+    """Planar minimum distance from a point to a geometry; 0 inside or on a polygon."""
+    nearest = F.array_min(F.transform(edge_list, lambda e: point_segment_distance(px, py, e)))
+    inside = geom.kind.isin(*AREAL_KINDS) & point_in_edges(px, py, edge_list)
+    return F.when(inside, F.lit(0.0)).otherwise(nearest)

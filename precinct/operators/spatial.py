@@ -238,3 +238,44 @@ def _large_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_ke
     joined = cand.join(zg, cond)
     hit = G.intersects(g, F.col("_sedges"), F.col("_geom"), F.col("_edges"))
     return joined.where(hit).drop("_sedges", "_geom", "_edges", *[f"_zk{i}" for i in range(len(zone_key))])
+
+
+def join_points_within_distance(points: DataFrame, shapes: DataFrame, geom: str, keep: list[str], x: str, y: str,
+                                max_distance: float = 0.0, cell_size: float | None = None) -> DataFrame:
+    """Pairs of points and shapes no farther apart than ``max_distance`` (planar), with ``distance``.
+
+    At distance 0 this is the closed point-in-shape join above (interior cells need no
+    test). Otherwise each shape's bounding box, grown by the distance, is laid out on
+    the grid; each point meets its one cell, so a pair is found at most once, and the
+    exact distance to the shape's edges decides. Neither side is broadcast unless the
+    shapes' cell table is proven small; both sides may be large.
+    """
+    if max_distance <= 0:
+        grid = zone_grid(shapes, geom, keep, cell_size)
+        return join_points_to_zones(points, grid, x, y).withColumn("distance", F.lit(0.0))
+    d = float(max_distance)
+    sh = (shapes.where(F.col(geom).isNotNull())
+          .select(*[F.col(c) for c in keep], F.col(geom).alias("_geom"))
+          .withColumn("_edges", G.edges(F.col("_geom"))))
+    g = F.col("_geom")
+    ext = F.greatest(g.xmax - g.xmin, g.ymax - g.ymin) + 2 * d
+    stats = sh.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(ext, 0.5).alias("m"), F.max(ext).alias("mx")).first()
+    if cell_size is None:
+        cell_size = max(float(stats["m"] or d) / 2.0, float(stats["mx"] or d) / 256.0) or 1e-3
+    s = F.lit(cell_size)
+    cells = (sh.select("*", F.explode(F.sequence(F.floor((g.xmin - d) / s), F.floor((g.xmax + d) / s))).alias("_cx"))
+             .select("*", F.explode(F.sequence(F.floor((g.ymin - d) / s), F.floor((g.ymax + d) / s))).alias("_cy")))
+    entries = 0
+    if stats["n"]:
+        ncells = (F.floor((g.xmax + d) / s) - F.floor((g.xmin - d) / s) + 1) * (F.floor((g.ymax + d) / s) - F.floor((g.ymin - d) / s) + 1)
+        entries = int(sh.agg(F.sum(ncells * (F.size("_edges") + 1))).first()[0] or 0)
+    px, py = F.col(x), F.col(y)
+    pts = (points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py))
+           .withColumn("_cx", F.floor(px / s)).withColumn("_cy", F.floor(py / s)))
+    if entries <= BROADCAST_EDGE_ENTRIES and (stats["n"] or 0) <= BROADCAST_ZONES:
+        cand = pts.join(F.broadcast(cells), ["_cx", "_cy"])
+    else:
+        cand = _salted_join(pts, cells, ["_cx", "_cy"], DEFAULT_SALT)
+    near = cand.where((px >= g.xmin - d) & (px <= g.xmax + d) & (py >= g.ymin - d) & (py <= g.ymax + d))
+    near = near.withColumn("distance", G.distance_to_shape(px, py, g, F.col("_edges")))
+    return near.where(F.col("distance") <= d).drop("_cx", "_cy", "_geom", "_edges")

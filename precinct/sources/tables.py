@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name and run ``sql``."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """CSV files with a header row; declared types when given, otherwise inferred."""
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')

@@ -51,3 +51,39 @@ def test_csv_reader_types(spark, tmp_path):
     df = T.scan_csv(spark, p)
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "double"]
     assert df.where(F.col("a") == 2).first().b == "y,z"
+
+
+def _png(path, width, height, channels, pixel):
+    """Write an 8-bit PNG (colour type grey, RGB or RGBA) with zlib; pixel(r, c) gives its channel values."""
+    import struct
+    import zlib
+    kind = {1: 0, 3: 2, 4: 6}[channels]
+    raw = b"".join(b"\x00" + bytes(v for c in range(width) for v in pixel(r, c)) for r in range(height))
+
+    def chunk(tag, data):
+        return struct.pack(">I", len(data)) + tag + data + struct.pack(">I", zlib.crc32(tag + data) & 0xFFFFFFFF)
+
+    head = struct.pack(">IIBBBBB", width, height, 8, kind, 0, 0, 0)
+    with open(path, "wb") as fh:
+        fh.write(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", head) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+def test_png_folder_to_pixels(spark, tmp_path):
+    from precinct.sources.images import image_pixels, scan_images
+    folder = tmp_path / "imgs"
+    folder.mkdir()
+    # Made-up images: RGB with a formula, one grey, one with alpha.
+    _png(str(folder / "rgb.png"), 5, 3, 3, lambda r, c: ((3 * r + 5 * c) % 256, (40 + r) % 256, (80 + c) % 256))
+    _png(str(folder / "grey.png"), 2, 2, 1, lambda r, c: (10 * r + c,))
+    _png(str(folder / "alpha.png"), 2, 1, 4, lambda r, c: (1 + c, 2 + c, 3 + c, 200))
+    got = {(p.image, p.row, p.col): (p.R, p.G, p.B) for p in image_pixels(scan_images(spark, str(folder))).collect()}
+    assert len(got) == 15 + 4 + 2
+    assert all(got[("rgb", r, c)] == ((3 * r + 5 * c) % 256, 40 + r, 80 + c) for r in range(3) for c in range(5))
+    assert got[("grey", 1, 1)] == (11, 11, 11)
+    assert got[("alpha", 0, 1)] == (2, 3, 4)
+
+
+def test_sql_over_views(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    out = T.sql_over_views(spark, "WITH t AS (SELECT * FROM a WHERE k > 1) SELECT v FROM t", a=a)
+    assert [r.v for r in out.collect()] == ["y"]

@@ -159,3 +159,36 @@ def test_district_shapes_area(spark, small):
         got = rows[("NYC", d)]
         assert abs(got.area - float(area)) < 1e-12
         assert got.n_vertices == sum(len(r) for p in polys for r in p)
+
+
+def _seg_dist(p, a, b):
+    import math
+    (px, py), (ax, ay), (bx, by) = p, a, b
+    dx, dy = bx - ax, by - ay
+    l2 = dx * dx + dy * dy
+    t = 0.0 if l2 == 0 else max(0.0, min(1.0, ((px - ax) * dx + (py - ay) * dy) / l2))
+    return math.hypot(px - (ax + t * dx), py - (ay + t * dy))
+
+
+@pytest.mark.parametrize("dist", [0.0, 0.35, 1.2])
+def test_distance_join_matches_brute_force(spark, dist):
+    import random
+    rnd = random.Random(9)
+    # Made-up squares and a triangle, and random points around them.
+    shapes_txt = [(1, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"), (2, "POLYGON ((3 0, 5 0, 4 3, 3 0))"),
+                  (3, "POLYGON ((6 6, 7 6, 7 7, 6 7, 6 6))")]
+    pts = [(i, rnd.uniform(-1.5, 8.5), rnd.uniform(-1.5, 8.5)) for i in range(400)] + [(1000, 2.0, 1.0), (1001, 3.5, 1.5)]
+    sh = spark.createDataFrame(shapes_txt, "sid int, wkt string").select("sid", G.wkt_to_geometry(F.col("wkt")).alias("g"))
+    pdf = spark.createDataFrame(pts, "pid int, x double, y double")
+    got = {(r.pid, r.sid): r.distance for r in S.join_points_within_distance(pdf, sh, "g", ["sid"], "x", "y", dist).collect()}
+    want = {}
+    for sid, w in shapes_txt:
+        ring = [(float(a), float(b)) for a, b in (v.split() for v in w[10:-2].split(", "))]
+        polys = rings_from_wkt(w)
+        for pid, x, y in pts:
+            inside = point_in_polygons((Fraction(x), Fraction(y)), polys)
+            dd = 0.0 if inside else min(_seg_dist((x, y), ring[i], ring[(i + 1) % len(ring)]) for i in range(len(ring)))
+            if dd <= dist:
+                want[(pid, sid)] = dd
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
