@@ -99,3 +99,13 @@ def test_model_table_has_no_fan_out(spark, small):
     covered = pairs.groupBy("District", "CRIME_YEAR").agg(F.count_distinct("CRIME_MONTH").alias("m")).where("m > 4")
     assert mt.count() == pairs.join(covered, ["District", "CRIME_YEAR"], "left_semi").count()
     assert mt.where(F.col("quarter") != F.ceil(F.col("CRIME_MONTH") / 3)).count() == 0
+
+
+def test_arrest_features_roll_up(spark, small):
+    from precinct.plans import incidents as I
+    out = FE.arrest_features(spark, small)
+    pairs = I.arrests_in_districts(spark, small)
+    assert out.count() == pairs.select("District", "ARREST_MONTH").distinct().count()
+    assert out.agg(F.sum("arrests")).first()[0] == pairs.count()
+    bad = out.where((F.col("mean_M") < 0) | (F.col("mean_M") > 1) | (F.col("mean_F") + F.col("mean_M") > 1 + 1e-9)).count()
+    assert bad == 0
