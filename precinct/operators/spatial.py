@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from precinct.functions import geometry as G
 from precinct.storage import write_checkpoint
@@ -147,8 +148,14 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], salt: int) -> DataFrame:
-    """Shuffled equi-join that spreads each key of ``left`` over ``salt`` tasks."""
-    left = left.withColumn("_salt", F.floor(F.rand() * F.lit(salt)).cast("int"))
+    """Shuffled equi-join that spreads each key of ``left`` over ``salt`` tasks.
+
+    Each left row takes a salt from a hash of its own values (deterministic, so a retried
+    task sends every row where it went before) and the right side is copied once per
+    salt value, so every left row still meets all of its partners.
+    """
+    hashable = [F.col(f"`{f.name}`") for f in left.schema.fields if not isinstance(f.dataType, T.MapType)]
+    left = left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(salt)).cast("int"))
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     return left.join(right, keys + ["_salt"]).drop("_salt")
 

@@ -192,3 +192,21 @@ def test_distance_join_matches_brute_force(spark, dist):
                 want[(pid, sid)] = dd
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_shuffled_shape_and_distance_joins_equal_broadcast(spark, medium, monkeypatch):
+    small = medium
+    grid = I.nyc_grid(spark, small)
+    b = spark.read.parquet(f"{small}/buildings.parquet").select("BIN", G.wkt_to_geometry(F.col("the_geom")).alias("g"))
+    pts = spark.read.parquet(f"{small}/complaints.parquet").select("CMPLNT_NUM", "Latitude", "Longitude")
+    fp = spark.read.parquet(f"{small}/footprints.parquet").select("id", G.wkt_to_geometry(F.col("geometry")).alias("g"))
+
+    def run():
+        shapes_ = Counter(map(tuple, S.join_shapes_to_zones(b, "g", grid, ["id"]).select("BIN", "District").collect()))
+        near = Counter(map(tuple, S.join_points_within_distance(pts, fp, "g", ["id"], "Longitude", "Latitude", 0.003)
+                           .select("CMPLNT_NUM", "id").collect()))
+        return shapes_, near
+
+    a = run()
+    monkeypatch.setattr(S, "BROADCAST_EDGE_ENTRIES", -1)
+    assert run() == a and sum(a[0].values()) > 0 and sum(a[1].values()) > 0
