@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from precinct.functions import geometry as G
 from precinct.storage import write_checkpoint
 
-BROADCAST_EDGE_ENTRIES = 2_000_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_ZONES = 200_000
 DEFAULT_SALT = 8
 TARGET_CELLS = 100_000
@@ -44,13 +44,18 @@ class ZoneGrid:
     zones: DataFrame          # zone columns plus ``_geom`` and ``_edges``
     cell_size: float
     zone_count: int
-    edge_cell_entries: int
     salt: int = DEFAULT_SALT
     _point_cells: DataFrame | None = None
 
+    @property
+    def cell_bytes(self) -> int:
+        """On-disk size of the materialised cell table (Spark's own file statistics)."""
+        return int(self.point_cells()._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
     @property
     def broadcast(self) -> bool:
-        return self.edge_cell_entries <= BROADCAST_EDGE_ENTRIES and self.zone_count <= BROADCAST_ZONES
+        """Broadcast the zone side only when its materialised cell table is proven small."""
+        return self.zone_count <= BROADCAST_ZONES and self.cell_bytes <= BROADCAST_BYTES
 
     def _cell_ranges(self, geom_col: str) -> tuple:
         s = F.lit(self.cell_size)
@@ -111,8 +116,8 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
               salt: int = DEFAULT_SALT) -> ZoneGrid:
     """Prepare areal zones (polygons, multi-polygons) for grid joins.
 
-    One small statistics job over the zone table picks the cell size and a second bounds
-    the size of the cell table, which decides broadcasting. A zone of median extent
+    One small statistics job over the zone table picks the cell size; the size of the
+    materialised cell table then decides broadcasting. A zone of median extent
     spans ``k`` cells a side, with ``k`` up to 16 while the zones are few (fine cells make
     most cells interior, so most points need no exact test) and falling towards 1 as
     the zone count grows, so the cell table stays near ``TARGET_CELLS`` rows; the
@@ -137,14 +142,7 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
         cell_size = max(median_ext / k, max_ext / 256.0)
         if not cell_size or not math.isfinite(cell_size):
             cell_size = 1e-3
-    s = F.lit(cell_size)
-    ncells = (F.floor(F.col("_geom.xmax") / s) - F.floor(F.col("_geom.xmin") / s) + 1) * (
-        F.floor(F.col("_geom.ymax") / s) - F.floor(F.col("_geom.ymin") / s) + 1
-    )
-    entries = 0
-    if n:
-        entries = int(z.agg(F.sum(ncells * (F.size("_edges") + 1))).first()[0] or 0)
-    return ZoneGrid(zones=z, cell_size=float(cell_size), zone_count=n, edge_cell_entries=entries, salt=salt)
+    return ZoneGrid(zones=z, cell_size=float(cell_size), zone_count=n, salt=salt)
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], salt: int) -> DataFrame:
@@ -272,14 +270,12 @@ def join_points_within_distance(points: DataFrame, shapes: DataFrame, geom: str,
     s = F.lit(cell_size)
     cells = (sh.select("*", F.explode(F.sequence(F.floor((g.xmin - d) / s), F.floor((g.xmax + d) / s))).alias("_cx"))
              .select("*", F.explode(F.sequence(F.floor((g.ymin - d) / s), F.floor((g.ymax + d) / s))).alias("_cy")))
-    entries = 0
-    if stats["n"]:
-        ncells = (F.floor((g.xmax + d) / s) - F.floor((g.xmin - d) / s) + 1) * (F.floor((g.ymax + d) / s) - F.floor((g.ymin - d) / s) + 1)
-        entries = int(sh.agg(F.sum(ncells * (F.size("_edges") + 1))).first()[0] or 0)
+    cells = write_checkpoint(cells, "distance_cells")
+    size = int(cells._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     px, py = F.col(x), F.col(y)
     pts = (points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py))
            .withColumn("_cx", F.floor(px / s)).withColumn("_cy", F.floor(py / s)))
-    if entries <= BROADCAST_EDGE_ENTRIES and (stats["n"] or 0) <= BROADCAST_ZONES:
+    if size <= BROADCAST_BYTES and (stats["n"] or 0) <= BROADCAST_ZONES:
         cand = pts.join(F.broadcast(cells), ["_cx", "_cy"])
     else:
         cand = _salted_join(pts, cells, ["_cx", "_cy"], DEFAULT_SALT)

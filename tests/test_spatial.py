@@ -76,7 +76,7 @@ def test_shuffled_salted_join_equals_broadcast(spark, medium, monkeypatch):
     grid = I.nyc_grid(spark, medium)
     pts = spark.read.parquet(f"{medium}/complaints.parquet").select("CMPLNT_NUM", "Latitude", "Longitude")
     a = Counter(map(tuple, S.join_points_to_zones(pts, grid, "Longitude", "Latitude").select("CMPLNT_NUM", "District").collect()))
-    monkeypatch.setattr(S, "BROADCAST_EDGE_ENTRIES", -1)
+    monkeypatch.setattr(S, "BROADCAST_BYTES", -1)
     b = Counter(map(tuple, S.join_points_to_zones(pts, grid, "Longitude", "Latitude").select("CMPLNT_NUM", "District").collect()))
     assert a == b and sum(a.values()) > 0
 
@@ -208,5 +208,5 @@ def test_shuffled_shape_and_distance_joins_equal_broadcast(spark, medium, monkey
         return shapes_, near
 
     a = run()
-    monkeypatch.setattr(S, "BROADCAST_EDGE_ENTRIES", -1)
+    monkeypatch.setattr(S, "BROADCAST_BYTES", -1)
     assert run() == a and sum(a[0].values()) > 0 and sum(a[1].values()) > 0
