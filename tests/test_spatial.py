@@ -210,3 +210,25 @@ def test_shuffled_shape_and_distance_joins_equal_broadcast(spark, medium, monkey
     a = run()
     monkeypatch.setattr(S, "BROADCAST_BYTES", -1)
     assert run() == a and sum(a[0].values()) > 0 and sum(a[1].values()) > 0
+
+
+def test_large_shapes_match_brute_force(spark, small):
+    # Made-up shapes spanning many grid cells: long lines, a polygon around districts, a point.
+    texts = [
+        (1, "LINESTRING (-74.3 40.55, -73.6 40.95)"),
+        (2, "LINESTRING (-74.1875 40.5, -74.1875 41.0)"),
+        (3, "POLYGON ((-74.3 40.45, -73.6 40.45, -73.6 41.0, -74.3 41.0, -74.3 40.45))"),
+        (4, "POLYGON ((-74.0 40.7, -73.9 40.7, -73.95 40.8, -74.0 40.7), (-73.97 40.72, -73.93 40.72, -73.95 40.75, -73.97 40.72))"),
+        (5, "MULTIPOLYGON (((-74.2 40.6, -74.19 40.6, -74.19 40.61, -74.2 40.6)), ((-73.8 40.9, -73.7 40.9, -73.7 40.95, -73.8 40.9)))"),
+        (6, "POINT (-74.1875 40.5625)"),
+    ]
+    grid = I.nyc_grid(spark, small)
+    df = spark.createDataFrame(texts, "sid int, wkt string").select("sid", G.wkt_to_geometry(F.col("wkt")).alias("g"))
+    got = Counter(map(tuple, S.join_shapes_to_zones(df, "g", grid, ["id"]).select("sid", "District").collect()))
+    want = Counter()
+    for sid, w in texts:
+        shape = shape_from_wkt(w)
+        for d, polys in _nyc_zones(small):
+            if shapes_intersect(shape, polys):
+                want[(sid, d)] += 1
+    assert got == want
