@@ -191,14 +191,17 @@ def geojson_type(geom: Column) -> Column:
 
 
 def n_parts(geom: Column) -> Column:
+    """Number of parts (polygons, paths or points); null for no geometry."""
     return F.when(geom.isNotNull(), F.size(geom.parts))
 
 
 def n_rings(geom: Column) -> Column:
+    """Number of rings or paths, holes included; null for no geometry."""
     return F.when(geom.isNotNull(), F.size(F.flatten(geom.parts)))
 
 
 def n_vertices(geom: Column) -> Column:
+    """Number of coordinate pairs, closing repeats included; null for no geometry."""
     return F.when(geom.isNotNull(), F.size(_vertices(geom.parts)))
 
 

@@ -78,4 +78,5 @@ def profile_cardinality(df: DataFrame) -> DataFrame:
 
 
 def is_numeric(field: T.StructField) -> bool:
+    """Whether a field holds numbers (integers, floats or decimals)."""
     return isinstance(field.dataType, _NUMERIC)

@@ -60,6 +60,7 @@ def city_label(dist_num: Column) -> Column:
 
 
 def sentinel_to_null(c: Column, values=(0,)) -> Column:
+    """The value, except that the listed placeholder values become null."""
     return F.when(~c.isin(*values) | c.isNull(), c)
 
 
@@ -89,6 +90,7 @@ def clean(df: DataFrame) -> DataFrame:
 
 
 def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged rows cleaned by :func:`clean` (lazy, not written)."""
     return clean(merged_rows(spark, base_dir))
 
 
@@ -108,6 +110,7 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def merged_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of each value of the main categorical columns of the cleaned two-city table."""
     return value_counts(cleaned_rows(spark, base_dir), _COUNT_COLUMNS)
 
 
@@ -123,14 +126,17 @@ def top_k_by_count(df: DataFrame, col: str, k: int) -> DataFrame:
 
 
 def top_crime_types(spark: SparkSession, base_dir: str, k: int = 25) -> DataFrame:
+    """The k most reported crime types of the cleaned two-city table."""
     return top_k_by_count(cleaned_rows(spark, base_dir), "Primary_Type", k)
 
 
 def top_arrest_types(spark: SparkSession, base_dir: str, k: int = 25) -> DataFrame:
+    """The k crime types with the most arrests in the cleaned two-city table."""
     return top_k_by_count(cleaned_rows(spark, base_dir).where(F.col("Arrest")), "Primary_Type", k)
 
 
 def top_districts(spark: SparkSession, base_dir: str, k: int = 45) -> DataFrame:
+    """The k districts with the most rows in the cleaned two-city table."""
     return top_k_by_count(cleaned_rows(spark, base_dir), "District", k)
 
 
@@ -146,6 +152,7 @@ def top_k_by_rate(df: DataFrame, key: str, flag: str, k: int = 10) -> DataFrame:
 
 
 def top_arrest_rate_types(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k crime types with the highest arrest rate in the cleaned two-city table."""
     return top_k_by_rate(cleaned_rows(spark, base_dir), "Primary_Type", "Arrest", k)
 
 
@@ -163,6 +170,7 @@ def type_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merged_district_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crimes, arrests and arrest rate per city, district, year and month."""
     df = cleaned_rows(spark, base_dir)
     out = df.groupBy("City", "District", "year", "month_name").agg(
         F.count(F.lit(1)).alias("crimes"),

@@ -123,6 +123,7 @@ _GROUP = ["District", "CRIME_YEAR", "CRIME_MONTH"]
 
 
 def class_share_aggs(label: str = "OFNS_DESC", violent=VIOLENT_OFFENCES, prop=PROPERTY_OFFENCES) -> list:
+    """Aggregates for the violent, property and other offence shares of a group."""
     l = F.col(label)
     return [
         F.avg(F.when(l.isin(*violent), 1.0).otherwise(0.0)).alias("pct_violent_crimes"),
@@ -275,6 +276,7 @@ def chicago_crimes_in_districts(spark: SparkSession, base_dir: str) -> DataFrame
 # Cameras
 
 def camera_pairs(spark: SparkSession, base_dir: str, grid: S.ZoneGrid | None = None) -> tuple[DataFrame, S.ZoneGrid]:
+    """(camera, district) pairs and the district grid used to find them."""
     grid = grid or nyc_grid(spark, base_dir)
     cams = T.read_table(spark, base_dir, "cameras").select("Latitude", "Longitude")
     pairs = S.join_points_to_zones(cams, grid, "Longitude", "Latitude")

@@ -48,6 +48,7 @@ def split_fields(line: Column, label: Column | None = None) -> list[Column]:
 
 
 def pattern_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pattern-file line table of ``base_dir``."""
     return T.read_table(spark, base_dir, "pattern_lines").select("source_file", "line_no", "value")
 
 
@@ -105,6 +106,7 @@ def laundering_load_strict(spark: SparkSession, base_dir: str, table: str = TABL
 
 
 def transactions_unlabelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction fields of pattern lines without block labels."""
     return unlabelled(pattern_lines(spark, base_dir))
 
 
@@ -134,6 +136,7 @@ def amount_summary(rows: DataFrame, keys: list[str] = _SUMMARY_KEYS) -> DataFram
 
 
 def transaction_amount_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amount count, total, mean and maximum per currency, payment type, flag, sender bank and pattern label."""
     return amount_summary(laundering_rows(spark, base_dir))
 
 
@@ -166,6 +169,7 @@ def calculate_tax(amount: Column, rate: float = 0.2) -> Column:
 
 
 def enrich(rows: DataFrame) -> DataFrame:
+    """Amount category, large flag, tax and parsed date-time parts of each transaction."""
     ts = D.parse_timestamp_ntz(F.col("Timestamp"), "yyyy/MM/dd HH:mm")
     a = F.col("Amount")
     return rows.select(
@@ -181,6 +185,7 @@ def enrich(rows: DataFrame) -> DataFrame:
 
 
 def transaction_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled transactions with amount category, large flag, tax and date-time parts."""
     return enrich(laundering_rows(spark, base_dir))
 
 

@@ -12,6 +12,7 @@ from precinct.storage import output_path
 
 
 def complaints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The NYC complaint table of ``base_dir``."""
     return TB.read_table(spark, base_dir, "complaints")
 
 
@@ -93,6 +94,7 @@ def summarize(df: DataFrame, name: str = "summary") -> DataFrame:
 
 
 def column_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A description of every column of the complaint table."""
     return summarize(complaints(spark, base_dir), "complaint_summary")
 
 
@@ -110,6 +112,7 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
 
 
 def complaints_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The complaint table written as CSV with a header and read back with its types."""
     return csv_roundtrip(complaints(spark, base_dir), output_path(spark, "complaints_csv"))
 
 

@@ -47,6 +47,7 @@ def write_checkpoint(df: DataFrame, name: str) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create the catalog database if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 

@@ -52,4 +52,5 @@ def start_count_stream(spark: SparkSession, landing_dir: str, zones_dir: str, re
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The result table as last written by the stream."""
     return spark.read.parquet(result_path)
