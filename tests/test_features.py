@@ -90,6 +90,13 @@ def test_zonal_table_has_every_district(spark, small):
     assert len(rows) == 71
     keys = set(rows[0].colors.keys())
     assert all(set(r.colors.keys()) == keys for r in rows)
+    means = {(m.image, m.District): m for m in FE.zonal_color_means(spark, small).collect()}
+    images = {k.split("_", 2)[2] for k in keys if k.startswith("R_avg_")}
+    for r in rows:
+        for im in images:
+            m = means.get((im, r.District))
+            assert r.colors["R_avg_" + im] == (m.avg_r if m else None)
+            assert r.colors["warmth_" + im] == (m.warmth if m else None)
 
 
 def test_model_table_has_no_fan_out(spark, small):
