@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from precinct.plans import laundering as L
@@ -23,21 +24,54 @@ from precinct.plans import laundering as L
 LINE_SCHEMA = "source_file string, line_no bigint, value string"
 
 
-def _write_batch(table_path: str):
+STREAM_TABLE = "precinct_warehouse.laundering_transactions_stream"
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0].data_type if rows else None
+
+
+def _register(spark: SparkSession, table: str, table_path: str) -> None:
+    database = table.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    current = _location(spark, table)
+    if current is not None and current.rstrip("/").removeprefix("file:") != table_path.rstrip("/").removeprefix("file:"):
+        # The name points at another load's folder: re-point it (the entry is external, no files go).
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{table_path}'")
+    # The batch folders are partitions of the table; list the new ones in the catalog.
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def _write_batch(table_path: str, table: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = L.label_blocks(batch.select("source_file", "line_no", "value"))
         rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        if table:
+            _register(batch.sparkSession, table, table_path)
     return write
 
 
 def start_pattern_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str,
-                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the stream from ``landing_dir`` into the batch-folder table at ``table_path``."""
+                         files_per_batch: int | None = None, available_now: bool = True,
+                         table: str | None = STREAM_TABLE) -> StreamingQuery:
+    """Start the stream from ``landing_dir`` into the batch-folder table at ``table_path``,
+    registered in the catalog as ``table`` (its partition column is the batch id)."""
+    if table:
+        try:
+            _register(spark, table, table_path)
+        except AnalysisException:
+            pass  # nothing loaded yet; the first batch registers the table
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(landing_dir)
-    writer = lines.writeStream.foreachBatch(_write_batch(table_path)).option("checkpointLocation", checkpoint_dir)
+    writer = lines.writeStream.foreachBatch(_write_batch(table_path, table)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
