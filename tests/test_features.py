@@ -1,5 +1,4 @@
 import math
-import struct
 from collections import defaultdict
 
 import duckdb
