@@ -142,6 +142,18 @@ def share_column_name(label: str, prefix: str = "pct_") -> str:
     return prefix + label.lower().replace(" ", "_")
 
 
+def share_map_entries(labels: list[str]) -> list[tuple[int, str]]:
+    """(position, key) for the share map: labels whose keys collide after lower-casing
+    (``PETIT LARCENY`` and ``petit larceny``) keep only the first, more frequent one."""
+    seen, out = set(), []
+    for i, label in enumerate(labels):
+        name = share_column_name(label)
+        if name not in seen:
+            seen.add(name)
+            out.append((i, name))
+    return out
+
+
 def top_labels(df: DataFrame, col: str, k: int) -> list[str]:
     """The k most frequent non-null values, ties by value; a bounded k-row collect."""
     rows = (

@@ -115,3 +115,9 @@ def test_arrest_features_roll_up(spark, small):
     assert out.agg(F.sum("arrests")).first()[0] == pairs.count()
     bad = out.where((F.col("mean_M") < 0) | (F.col("mean_M") > 1) | (F.col("mean_F") + F.col("mean_M") > 1 + 1e-9)).count()
     assert bad == 0
+
+
+def test_share_map_keeps_first_of_colliding_labels():
+    from precinct.plans import incidents as I
+    assert I.share_map_entries(["PETIT LARCENY", "ROBBERY", "petit larceny", "Petit  Larceny"]) == [
+        (0, "pct_petit_larceny"), (1, "pct_robbery"), (3, "pct_petit__larceny")]
