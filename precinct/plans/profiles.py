@@ -106,7 +106,7 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     """
     opts = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.options(**opts).csv(path)
     return df.sparkSession.read.options(**opts, enforceSchema="false").schema(df.schema).csv(path)
 
 

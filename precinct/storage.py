@@ -42,7 +42,7 @@ def write_checkpoint(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,9 +6,10 @@ streaming aggregation keeps the count per (District, CRIME_YEAR, CRIME_MONTH) in
 state store. There is no watermark: a late record for an old month still updates that
 month, and the state stays small because it holds one row per district-month.
 
-Output is in complete mode through ``foreachBatch``: each batch rewrites the result
-table from the state, so a replayed batch (after a restart) writes the same table
-again, and the checkpoint keeps both the file progress and the counts.
+Output is in complete mode through ``foreachBatch``: each batch writes the whole result
+from the state into its own ``batch_id=<n>`` folder and readers take the newest, so a
+replayed batch (after a restart) rewrites only its own folder, earlier results are
+never removed, and the checkpoint keeps both the file progress and the counts.
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ def district_month_counts(points: DataFrame, grid: S.ZoneGrid) -> DataFrame:
     return pairs.groupBy("District", "CRIME_YEAR", "CRIME_MONTH").agg(F.count(F.lit(1)).alias("incident_count"))
 
 
-def _rewrite(result_path: str):
+def _write_result(result_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        # Only a replay of this same batch finds the folder; it replaces its own output.
+        batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
     return write
 
 
@@ -45,12 +47,13 @@ def start_count_stream(spark: SparkSession, landing_dir: str, zones_dir: str, re
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     counts = district_month_counts(reader.parquet(landing_dir), grid)
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_rewrite(result_path))
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_write_result(result_path))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """The result table as last written by the stream."""
-    return spark.read.parquet(result_path)
+    """The result table as last written by the stream (its newest batch folder)."""
+    latest = spark.read.parquet(result_path).agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{result_path}/batch_id={latest}")

@@ -51,6 +51,7 @@ def _register(spark: SparkSession, table: str, table_path: str) -> None:
 def _write_batch(table_path: str, table: str | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = L.label_blocks(batch.select("source_file", "line_no", "value"))
+        # Only a replay of this same batch finds the folder; it replaces its own output.
         rows.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
         if table:
             _register(batch.sparkSession, table, table_path)
