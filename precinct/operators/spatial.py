@@ -256,9 +256,18 @@ def join_points_within_distance(points: DataFrame, shapes: DataFrame, geom: str,
     shapes' cell table is proven small; both sides may be large.
     """
     if max_distance <= 0:
-        grid = zone_grid(shapes, geom, keep, cell_size)
-        return join_points_to_zones(points, grid, x, y).withColumn("distance", F.lit(0.0))
-    d = float(max_distance)
+        areal = F.col(geom).kind.isin(*G.AREAL_KINDS)
+        grid = zone_grid(shapes.where(areal), geom, keep, cell_size)
+        inside = join_points_to_zones(points, grid, x, y).withColumn("distance", F.lit(0.0))
+        others = shapes.where(F.col(geom).isNotNull() & ~areal)
+        if others.limit(1).count() == 0:
+            return inside
+        return inside.unionByName(_points_near_shapes(points, others, geom, keep, x, y, 0.0, cell_size))
+    return _points_near_shapes(points, shapes, geom, keep, x, y, float(max_distance), cell_size)
+
+
+def _points_near_shapes(points: DataFrame, shapes: DataFrame, geom: str, keep: list[str], x: str, y: str,
+                        d: float, cell_size: float | None) -> DataFrame:
     sh = (shapes.where(F.col(geom).isNotNull())
           .select(*[F.col(c) for c in keep], F.col(geom).alias("_geom"))
           .withColumn("_edges", G.edges(F.col("_geom"))))

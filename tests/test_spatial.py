@@ -232,3 +232,14 @@ def test_large_shapes_match_brute_force(spark, small):
             if shapes_intersect(shape, polys):
                 want[(sid, d)] += 1
     assert got == want
+
+
+def test_distance_zero_keeps_lines_and_points(spark):
+    # Made-up shapes: a square, a line and a point; points on and off them.
+    sh = spark.createDataFrame([(1, "POLYGON ((0 0, 2 0, 2 2, 0 2, 0 0))"), (2, "LINESTRING (3 0, 5 2)"), (3, "POINT (7 7)")],
+                               "sid int, wkt string").select("sid", G.wkt_to_geometry(F.col("wkt")).alias("g"))
+    pts = spark.createDataFrame([(1, 1.0, 1.0), (2, 4.0, 1.0), (3, 7.0, 7.0), (4, 4.0, 1.5), (5, 2.0, 2.0)],
+                                "pid int, x double, y double")
+    got = sorted(map(tuple, S.join_points_within_distance(pts, sh, "g", ["sid"], "x", "y", 0.0)
+                     .select("pid", "sid", "distance").collect()))
+    assert got == [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0), (5, 1, 0.0)]
