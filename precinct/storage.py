@@ -1,8 +1,8 @@
 """Where jobs keep checkpoints and warehouse tables.
 
 Checkpoints go under the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only when a session has none (a local test session) is a fresh private folder made and
-set, so every executor of a real cluster always writes to shared storage.
+Only when a session has none (a local test session) is a fresh private folder made, so
+every executor of a real cluster always writes to shared storage.
 """
 
 from __future__ import annotations
@@ -14,18 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions that lack one."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder; a local session without one gets a private folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="precinct-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
