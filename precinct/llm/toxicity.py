@@ -8,6 +8,7 @@ marginal probabilities give the offending spans and, together, the document's sc
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -75,7 +76,7 @@ def _word_marginals(texts: list[str], scores: WordScores) -> Iterator[np.ndarray
     ends = np.cumsum([0, *map(len, words)])
     first = np.zeros(ends[-1] + 1, bool)
     first[ends[:-1]] = True
-    flat = np.fromiter((scores[w] for ws in words for w in ws), np.float64, ends[-1])
+    flat = np.fromiter(map(scores.__getitem__, itertools.chain.from_iterable(words)), np.float64, ends[-1])
     found, _ = marginals(flat, first[:-1], scores.model.chain)
     for a, b in zip(ends[:-1], ends[1:]):
         yield found[a:b]
