@@ -14,7 +14,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +36,7 @@ class Vocabulary:
     """A tokenizer file's content, small enough to send to every executor."""
 
     kind: str
-    content: bytes
+    content: bytes = field(compare=False)
     digest: str
 
     @classmethod
@@ -147,23 +147,6 @@ class SentencePieceEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(kind: str, digest: str, content: _Unhashed):
-    return (SentencePieceEncoder if kind == ".model" else ByteBpeEncoder)(content.value)
-
-
-class _Unhashed:
-    """Keeps a large argument out of the cache key; the digest stands for it."""
-
-    def __init__(self, value: bytes):
-        self.value = value
-
-    def __hash__(self) -> int:
-        return 0
-
-    def __eq__(self, other) -> bool:
-        return isinstance(other, _Unhashed)
-
-
-def encoder(vocabulary: Vocabulary):
+def encoder(vocabulary: Vocabulary) -> ByteBpeEncoder | SentencePieceEncoder:
     """This worker's encoder for ``vocabulary``, built once."""
-    return _encoder(vocabulary.kind, vocabulary.digest, _Unhashed(vocabulary.content))
+    return (SentencePieceEncoder if vocabulary.kind == ".model" else ByteBpeEncoder)(vocabulary.content)

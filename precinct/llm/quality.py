@@ -226,6 +226,11 @@ def quality(spark: SparkSession, text: Column, model: QualityModel) -> Column:
     return score(text)
 
 
+def without_low_quality(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are more likely good than bad, with its columns."""
+    return docs.where(quality(docs.sparkSession, F.col("text"), learn(docs)) >= 0.5)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality score of every document and whether it is good enough to train on."""
     docs = read_table(spark, base_dir, "documents")

@@ -226,6 +226,12 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     return fit([(r["text"], int(r["toxic"])) for r in rows])
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below one half, with its columns."""
+    judged = toxicity(docs.sparkSession, F.col("text"), learn(docs, labels))
+    return docs.where(judged["score"] < 0.5)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity score of every document, and whether its label was kept out of training."""
     docs = read_table(spark, base_dir, "documents")
