@@ -93,9 +93,10 @@ def cleaned_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean(merged_rows(spark, base_dir))
 
 
-def clean_merged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned two-city table, also exported as CSV with a header."""
-    return sinks.write_csv(cleaned_rows(spark, base_dir), output_path(spark, "clean_merged_csv"))
+def clean_merged(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Cleaned two-city table, also exported as CSV with a header at ``path`` (a new folder
+    under the checkpoint root if not given)."""
+    return sinks.write_csv(cleaned_rows(spark, base_dir), path or output_path(spark, "clean_merged_csv"))
 
 
 _COUNT_COLUMNS = ["City", "year", "weekday_name", "race", "sex", "Arrest", "Primary_Type"]
@@ -183,7 +184,7 @@ def merged_district_month_counts(spark: SparkSession, base_dir: str) -> DataFram
 def iucr_radix_codes(spark: SparkSession, base_dir: str, base: int = 32) -> DataFrame:
     """Distinct IUCR texts read as base-32 numbers (digits 0-9, letters A-V, any case)."""
     c = TB.read_table(spark, base_dir, "chicago_crimes").groupBy("IUCR").agg(F.count(F.lit(1)).alias("rows"))
-    valid = F.col("IUCR").rlike("^[0-9A-Va-v]+$")
+    valid = F.col("IUCR").rlike(r"\A[0-9A-Va-v]+\z")
     return c.select(
         F.col("IUCR").alias("iucr"),
         F.when(valid, F.conv(F.col("IUCR"), base, 10).cast("bigint")).alias("iucr_int"),

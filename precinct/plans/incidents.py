@@ -7,8 +7,9 @@ write it under the session's checkpoint folder and return the frame read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from precinct.functions import dates as D
@@ -142,16 +143,14 @@ def share_column_name(label: str, prefix: str = "pct_") -> str:
     return prefix + label.lower().replace(" ", "_")
 
 
-def share_map_entries(labels: list[str]) -> list[tuple[int, str]]:
-    """(position, key) for the share map: labels whose keys collide after lower-casing
-    (``PETIT LARCENY`` and ``petit larceny``) keep only the first, more frequent one."""
-    seen, out = set(), []
-    for i, label in enumerate(labels):
-        name = share_column_name(label)
-        if name not in seen:
-            seen.add(name)
-            out.append((i, name))
-    return out
+def share_map(labels: list[str], shares: list[Column], name: Callable[[str], str] = str) -> Column:
+    """A map from each label's ``name`` to its share; labels of the same name add up."""
+    named: dict[str, Column] = {}
+    for label, share in zip(labels, shares):
+        named[name(label)] = named[name(label)] + share if name(label) in named else share
+    if not named:
+        return F.create_map().cast("map<string,double>")
+    return F.map_from_arrays(F.array(*map(F.lit, named)), F.array(*named.values()))
 
 
 def top_labels(df: DataFrame, col: str, k: int) -> list[str]:

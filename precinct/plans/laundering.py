@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from precinct.functions import dates as D
 from precinct.operators import ordered, profile
 from precinct.sources import tables as T
-from precinct.storage import replace_table
+from precinct.storage import loaded_from, replace_table
 
 # Transaction fields in file order.
 FIELDS = ["Timestamp", "From_ID", "From_Account", "To_ID", "To_Account", "Amount", "Currency",
@@ -95,7 +95,7 @@ def laundering_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def laundering_load(spark: SparkSession, base_dir: str, table: str = TABLE) -> DataFrame:
     """Parse pattern files and replace the warehouse transaction table with the rows."""
-    replace_table(laundering_rows(spark, base_dir), table)
+    replace_table(laundering_rows(spark, base_dir), table, source=base_dir)
     return spark.table(table)
 
 
@@ -111,8 +111,10 @@ def transactions_unlabelled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transactions_preview(spark: SparkSession, base_dir: str, n: int = 5, table: str = TABLE) -> DataFrame:
-    """Load the warehouse table, then preview n of its rows."""
-    return laundering_load(spark, base_dir, table).limit(n)
+    """n rows of the warehouse transaction table, loaded first if it is missing or was loaded from another folder."""
+    if loaded_from(spark, table) != base_dir:
+        laundering_load(spark, base_dir, table)
+    return spark.table(table).limit(n)
 
 
 _SUMMARY_KEYS = ["Currency", "Transaction_Type", "Flag", "From_ID", "Suspicious_Type"]
@@ -178,10 +180,11 @@ def enrich(rows: DataFrame) -> DataFrame:
         calculate_tax(a).alias("tax"), ts.alias("event_time"),
     ).select(
         "*", F.to_date("event_time").alias("event_date"),
-        F.date_format("event_time", "HH:mm:ss").alias("event_clock"),
+        # Not date_format, which would read the time in the session's zone.
+        F.concat_ws(":", *(F.lpad(part("event_time").cast("string"), 2, "0") for part in (F.hour, F.minute, F.second))).alias("event_clock"),
         F.year("event_time").alias("event_year"), F.month("event_time").alias("event_month"),
         F.dayofmonth("event_time").alias("event_day"),
-    )
+    ).withColumn("event_clock", F.when(F.col("event_time").isNotNull(), F.col("event_clock")))
 
 
 def transaction_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from precinct.operators import ordered, profile
 from precinct.sources import tables as TB
+from precinct.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS
 from precinct.storage import output_path
 
 
@@ -104,10 +105,8 @@ def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:
     blanks and line breaks inside values survive; doubles are written in their
     shortest exact form.
     """
-    opts = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
-    df.write.options(**opts).csv(path)
-    return df.sparkSession.read.options(**opts, enforceSchema="false").schema(df.schema).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.options(**CSV_READ_OPTIONS, enforceSchema="false").schema(df.schema).csv(path)
 
 
 def complaints_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

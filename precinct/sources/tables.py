@@ -13,6 +13,12 @@ from pyspark.sql import types as T
 
 from precinct.functions import geometry as G
 
+# Text comes back as it was: quotes are doubled and outer blanks and line breaks kept.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A null is written as nothing and an empty text as two quotes; this keeps them apart on reading.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<base_dir>/<name>.parquet``."""
@@ -28,7 +34,7 @@ def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFr
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """CSV files with a header row; declared types when given, otherwise inferred."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -76,9 +76,24 @@ def append_table(df: DataFrame, table: str, sort_first_column: bool = True) -> N
     _register(spark, qualified, location)
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Replace a table's contents with ``df``; running it twice leaves the same table."""
+SOURCE_PROPERTY = "precinct.source"
+
+
+def replace_table(df: DataFrame, table: str, source: str = "") -> None:
+    """Replace a table's contents with ``df``; running it twice leaves the same table.
+
+    The catalog keeps ``source``, the folder that the rows came from.
+    """
     spark = df.sparkSession
     qualified, location = _table_location(spark, table)
     df.write.mode("overwrite").parquet(location)
     _register(spark, qualified, location)
+    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source.replace(chr(39), chr(92) + chr(39))}')")
+
+
+def loaded_from(spark: SparkSession, table: str) -> str | None:
+    """The folder that :func:`replace_table` last loaded ``table`` from; None if the catalog has no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    shown = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{SOURCE_PROPERTY}'").first()
+    return shown["value"] if shown else ""

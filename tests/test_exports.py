@@ -1,11 +1,14 @@
 import glob
 import json
 import os
+import re
 
 import duckdb
 
 from brute_geometry import shape_from_wkt
-from precinct.plans import shapes
+from precinct.plans import cities, shapes
+from precinct.sources import sinks
+from precinct.sources.tables import scan_csv
 from precinct.storage import checkpoint_root
 
 
@@ -43,3 +46,26 @@ def test_geojson_export_round_trip(spark, medium):
     assert files
     doc = json.loads(open(sorted(files, key=os.path.getmtime)[-1]).read())
     assert doc["type"] == "FeatureCollection" and all("properties" in f for f in doc["features"])
+
+
+AWKWARD = [' lead', 'trail ', 'say "hi", ok', 'two\nlines', "", None, '"', "a,b", "back\\slash"]
+
+
+def test_csv_exports_keep_text(spark, tmp_path):
+    # Made-up text with everything that CSV can damage.
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(AWKWARD * 3)], "id long, note string")
+    sinks.write_csv(rows.repartition(3), f"{tmp_path}/whole")
+    sinks.write_csv_parts(rows, f"{tmp_path}/parts", 5, "id")
+    for folder in ("whole", "parts"):
+        back = scan_csv(spark, f"{tmp_path}/{folder}", "id long, note string" + (", part int" if folder == "parts" else ""))
+        assert {r.id: r.note for r in back.collect()} == dict(enumerate(AWKWARD * 3))
+    for part in range(1, 6):
+        files = sorted(glob.glob(f"{tmp_path}/parts/part={part}/*.csv"))
+        ids = [int(i) for f in files for i in re.findall(r"^(\d+),", open(f).read(), re.M)]
+        assert ids and ids == sorted(ids)
+
+
+def test_cleaned_table_reads_back_from_its_export(spark, small, tmp_path):
+    rows = cities.clean_merged(spark, small, path=f"{tmp_path}/cleaned")
+    back = scan_csv(spark, f"{tmp_path}/cleaned", rows.schema)
+    assert rows.count() > 100 and rows.exceptAll(back).isEmpty() and back.exceptAll(rows).isEmpty()

@@ -117,7 +117,11 @@ def test_arrest_features_roll_up(spark, small):
     assert bad == 0
 
 
-def test_share_map_keeps_first_of_colliding_labels():
+def test_share_map_adds_labels_of_one_name(spark):
     from precinct.plans import incidents as I
-    assert I.share_map_entries(["PETIT LARCENY", "ROBBERY", "petit larceny", "Petit  Larceny"]) == [
-        (0, "pct_petit_larceny"), (1, "pct_robbery"), (3, "pct_petit__larceny")]
+    labels = ["PETIT LARCENY", "ROBBERY", "petit larceny", "Petit  Larceny"]
+    shares = [F.lit(v) for v in (0.5, 0.25, 0.125, 0.0625)]
+    one = spark.range(1).select(I.share_map(labels, shares, I.share_column_name).alias("named"), I.share_map(labels, shares).alias("exact"),
+                                I.share_map([], []).alias("none")).first()
+    assert one.named == {"pct_petit_larceny": 0.625, "pct_robbery": 0.25, "pct_petit__larceny": 0.0625}
+    assert one.exact == dict(zip(labels, (0.5, 0.25, 0.125, 0.0625))) and one.none == {}
