@@ -78,11 +78,15 @@ def _well_formed(kind: Column, parts: Column) -> Column:
 
 
 def _from_json_parts(kind: Column, body_json: Column) -> Column:
-    """Nest a JSON coordinate text as parts for the given upper-case kind."""
-    point = F.from_json(body_json, _PATH)
-    path = F.from_json(body_json, _PATH)
-    rings = F.from_json(body_json, _RINGS)
-    polys = F.from_json(body_json, _POLYS)
+    """Nest a JSON coordinate text as parts for the given upper-case kind; null if more text follows it."""
+    def only(schema: str) -> Column:
+        # The reader stops after the first value; a null behind it shows whether it got that far.
+        whole = F.from_json(F.concat(F.lit("["), body_json, F.lit(",null]")), f"array<{schema}>")
+        return let(whole, lambda values: F.when(F.size(values) == 2, values[0]))
+
+    point = path = only(_PATH)
+    rings = only(_RINGS)
+    polys = only(_POLYS)
     return (
         F.when((kind == "POINT") & (F.size(point) == 1), F.array(F.array(point)))
         .when(kind == "LINESTRING", F.array(F.array(path)))
@@ -108,7 +112,11 @@ def wkt_to_geometry(wkt: Column) -> Column:
     def split(text):
         kind = F.upper(F.regexp_extract(text, r"^([A-Za-z]+)\s*\(", 1))
         body = F.regexp_replace(text, r"^[A-Za-z]+\s*", "")
-        body_json = F.regexp_replace(F.translate(body, "()", "[]"), _PAIR, "[$1,$2]")
+        pairs = F.regexp_replace(F.translate(body, "()", "[]"), _PAIR, "[$1,$2]")
+        # JSON wants digits on both sides of a point and no plus sign.
+        plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(
+            pairs, r"([\[,])\+", "$1"), r"([\[,]-?)\.", "$10."), r"\.([\],eE])", ".0$1")
+        body_json = F.when(pairs.rlike(r"[\[,][+-]?\.|[\[,]\+|\.[\],eE]"), plain).otherwise(pairs)
         return F.struct(kind.alias("k"), body_json.alias("j"))
 
     def parse(kj):

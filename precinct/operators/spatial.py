@@ -34,9 +34,22 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_ZONES = 200_000
 DEFAULT_SALT = 8
 TARGET_CELLS = 100_000
+#: How much coarser each next grid of a distance join is.
+LEVEL_FACTOR = 4
 _EPS = 1e-9
 
 
+def memory_bytes(rows: DataFrame, edges: str) -> int:
+    """About how much ``rows`` take in memory: 200 bytes each and 48 for each of their ``edges``."""
+    return int(rows.agg(F.sum(F.lit(200) + F.lit(48) * F.size(edges))).first()[0] or 0)
+
+
+def _cells_between(low, high, size: float):
+    """Numbers of the cells from ``low`` to ``high``; none if they are the wrong way round."""
+    first, last = F.floor(low / F.lit(size)), F.floor(high / F.lit(size))
+    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+
 @dataclass
 class ZoneGrid:
     """A zone table laid out on a grid, ready for point or shape joins."""
@@ -45,12 +58,16 @@ class ZoneGrid:
     cell_size: float
     zone_count: int
     salt: int = DEFAULT_SALT
+    extent: tuple[float, float, float, float] = (-math.inf, -math.inf, math.inf, math.inf)
     _point_cells: DataFrame | None = None
+    _cell_bytes: int | None = None
 
     @property
     def cell_bytes(self) -> int:
-        """On-disk size of the materialised cell table (Spark's own file statistics)."""
-        return int(self.point_cells()._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        """Size of the materialised cell table in memory, from its rows and their edges."""
+        if self._cell_bytes is None:
+            self._cell_bytes = memory_bytes(self.point_cells(), "_cell_edges")
+        return self._cell_bytes
 
     @property
     def broadcast(self) -> bool:
@@ -133,6 +150,7 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(ext, 0.5).alias("median_ext"),
         F.max(ext).alias("max_ext"),
+        *(F.min(f"_geom.{c}").alias(c) for c in ("xmin", "ymin")), *(F.max(f"_geom.{c}").alias(c) for c in ("xmax", "ymax")),
     ).first()
     n = int(stats["n"] or 0)
     if cell_size is None:
@@ -142,7 +160,8 @@ def zone_grid(zones: DataFrame, geom: str, keep: list[str], cell_size: float | N
         cell_size = max(median_ext / k, max_ext / 256.0)
         if not cell_size or not math.isfinite(cell_size):
             cell_size = 1e-3
-    return ZoneGrid(zones=z, cell_size=float(cell_size), zone_count=n, salt=salt)
+    extent = tuple(stats[c] for c in ("xmin", "ymin", "xmax", "ymax")) if n else (0.0, 0.0, 0.0, 0.0)
+    return ZoneGrid(zones=z, cell_size=float(cell_size), zone_count=n, salt=salt, extent=extent)
 
 
 def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], salt: int) -> DataFrame:
@@ -221,10 +240,12 @@ def _small_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid) -> Data
 def _large_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key: list[str]) -> DataFrame:
     s = F.lit(grid.cell_size)
     g = F.col(geom)
+    # Cells beyond all zones hold none, so a shape of any size has no more cells than the zones' extent.
+    x0, y0, x1, y1 = map(F.lit, grid.extent)
     sh = (
         shapes.withColumn("_sedges", G.edges(g))
-        .select("*", F.explode(F.sequence(F.floor(g.xmin / s), F.floor(g.xmax / s))).alias("_cx"))
-        .select("*", F.explode(F.sequence(F.floor(g.ymin / s), F.floor(g.ymax / s))).alias("_cy"))
+        .select("*", F.explode(_cells_between(F.greatest(g.xmin, x0), F.least(g.xmax, x1), grid.cell_size)).alias("_cx"))
+        .select("*", F.explode(_cells_between(F.greatest(g.ymin, y0), F.least(g.ymax, y1), grid.cell_size)).alias("_cy"))
     )
     cells = grid.shape_cells()
     if grid.broadcast:
@@ -256,7 +277,11 @@ def join_points_within_distance(points: DataFrame, shapes: DataFrame, geom: str,
     shapes' cell table is proven small; both sides may be large.
     """
     if max_distance <= 0:
-        areal = F.col(geom).kind.isin(*G.AREAL_KINDS)
+        # One grid serves areal shapes of ordinary size; far larger ones would make its cells coarse for all.
+        box = F.col(geom)
+        extent = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin)
+        usual = float(shapes.agg(F.percentile_approx(extent, 0.5)).first()[0] or 0.0)
+        areal = box.kind.isin(*G.AREAL_KINDS) & (extent <= 64 * usual)
         grid = zone_grid(shapes.where(areal), geom, keep, cell_size)
         inside = join_points_to_zones(points, grid, x, y).withColumn("distance", F.lit(0.0))
         others = shapes.where(F.col(geom).isNotNull() & ~areal)
@@ -273,21 +298,26 @@ def _points_near_shapes(points: DataFrame, shapes: DataFrame, geom: str, keep: l
           .withColumn("_edges", G.edges(F.col("_geom"))))
     g = F.col("_geom")
     ext = F.greatest(g.xmax - g.xmin, g.ymax - g.ymin) + 2 * d
-    stats = sh.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(ext, 0.5).alias("m"), F.max(ext).alias("mx")).first()
     if cell_size is None:
-        cell_size = max(float(stats["m"] or d) / 2.0, float(stats["mx"] or d) / 256.0) or 1e-3
-    s = F.lit(cell_size)
+        cell_size = float(sh.agg(F.percentile_approx(ext, 0.5)).first()[0] or d) or 1e-3
+    # Larger shapes lie on coarser grids, where each still touches four cells at most, so one
+    # huge shape changes neither the cells of the others nor their number.
+    level = F.greatest(F.lit(0), F.ceil(F.log(ext / F.lit(cell_size)) / F.lit(math.log(LEVEL_FACTOR)))).cast("int")
+    sh = sh.withColumn("_level", F.when(ext > 0, level).otherwise(0))
+    s = F.lit(cell_size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
     cells = (sh.select("*", F.explode(F.sequence(F.floor((g.xmin - d) / s), F.floor((g.xmax + d) / s))).alias("_cx"))
              .select("*", F.explode(F.sequence(F.floor((g.ymin - d) / s), F.floor((g.ymax + d) / s))).alias("_cy")))
     cells = write_checkpoint(cells, "distance_cells")
-    size = int(cells._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    levels = sorted(r[0] for r in cells.select("_level").distinct().collect())
     px, py = F.col(x), F.col(y)
     pts = (points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py))
+           .withColumn("_level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
            .withColumn("_cx", F.floor(px / s)).withColumn("_cy", F.floor(py / s)))
-    if size <= BROADCAST_BYTES and (stats["n"] or 0) <= BROADCAST_ZONES:
-        cand = pts.join(F.broadcast(cells), ["_cx", "_cy"])
+    keys = ["_level", "_cx", "_cy"]
+    if memory_bytes(cells, "_edges") <= BROADCAST_BYTES:
+        cand = pts.join(F.broadcast(cells), keys)
     else:
-        cand = _salted_join(pts, cells, ["_cx", "_cy"], DEFAULT_SALT)
+        cand = _salted_join(pts, cells, keys, DEFAULT_SALT)
     near = cand.where((px >= g.xmin - d) & (px <= g.xmax + d) & (py >= g.ymin - d) & (py <= g.ymax + d))
     near = near.withColumn("distance", G.distance_to_shape(px, py, g, F.col("_edges")))
-    return near.where(F.col("distance") <= d).drop("_cx", "_cy", "_geom", "_edges")
+    return near.where(F.col("distance") <= d).drop("_level", "_cx", "_cy", "_geom", "_edges")

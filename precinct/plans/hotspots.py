@@ -1,8 +1,8 @@
 """Dense spatial clusters (hotspots) of incident locations.
 
 A grid-density clustering in the spirit of DBSCAN: located complaints are counted per
-square cell of side ``cell`` degrees; cells with at least ``min_points`` incidents are
-dense; dense cells touching by edge or corner form one cluster. The cell counts are a
+square cell of side ``cell`` degrees; cells with several times the mean count are dense,
+so hotspots stay hotspots however many years of incidents are counted; dense cells touching by edge or corner form one cluster. The cell counts are a
 partial aggregate, and the connected components come from label propagation over the
 dense-cell table with joins (each cell takes the smallest label among itself and its
 eight neighbours until nothing changes). That table is bounded by the mapped area, not
@@ -19,15 +19,18 @@ from precinct.sources import tables as T
 from precinct.storage import write_checkpoint
 
 DEFAULT_CELL = 1 / 256
-DEFAULT_MIN_POINTS = 5
+#: A dense cell holds this many times the mean of the cells that have any incident.
+DENSE_TIMES_MEAN = 3.0
 
 
-def dense_cells(points: DataFrame, x: str, y: str, cell: float, min_points: int) -> DataFrame:
-    """``cx, cy, n, sx, sy`` for cells holding at least ``min_points`` points."""
+def dense_cells(points: DataFrame, x: str, y: str, cell: float, times_mean: float) -> DataFrame:
+    """``cx, cy, n, sx, sy`` for cells holding at least ``times_mean`` times the points of the mean occupied cell."""
     c = points.where(F.col(x).isNotNull() & F.col(y).isNotNull() & ~F.isnan(x) & ~F.isnan(y)).select(
         F.floor(F.col(x) / F.lit(cell)).alias("cx"), F.floor(F.col(y) / F.lit(cell)).alias("cy"), x, y)
     counts = c.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"))
-    return counts.where(F.col("n") >= min_points)
+    counts = write_checkpoint(counts, "hotspot_counts")
+    mean = counts.agg(F.avg("n")).first()[0] or 0.0
+    return counts.where(F.col("n") >= times_mean * mean)
 
 
 BLOCK = 64
@@ -100,9 +103,9 @@ def connected_cells(cells: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def clusters(points: DataFrame, x: str, y: str, cell: float = DEFAULT_CELL,
-             min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:
+             times_mean: float = DENSE_TIMES_MEAN) -> DataFrame:
     """One row per hotspot: size, incident count, centroid and extent, largest first."""
-    cells = write_checkpoint(dense_cells(points, x, y, cell, min_points), "hotspot_cells")
+    cells = write_checkpoint(dense_cells(points, x, y, cell, times_mean), "hotspot_cells")
     labels = connected_cells(cells)
     joined = cells.join(labels, ["cx", "cy"])
     out = joined.groupBy("label").agg(
@@ -115,8 +118,8 @@ def clusters(points: DataFrame, x: str, y: str, cell: float = DEFAULT_CELL,
 
 
 def hotspot_clusters(spark: SparkSession, base_dir: str, cell: float = DEFAULT_CELL,
-                     min_points: int = DEFAULT_MIN_POINTS) -> DataFrame:
+                     times_mean: float = DENSE_TIMES_MEAN) -> DataFrame:
     """Hotspots of located NYC complaints."""
     c = T.read_table(spark, base_dir, "complaints").select("CMPLNT_FR_DT", "Latitude", "Longitude")
     pts = I.located(c, "CMPLNT_FR_DT").where((F.col("Latitude") != 0) | (F.col("Longitude") != 0))
-    return clusters(pts, "Longitude", "Latitude", cell, min_points)
+    return clusters(pts, "Longitude", "Latitude", cell, times_mean)

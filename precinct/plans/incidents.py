@@ -24,9 +24,11 @@ TYPO_YEARS = (1025,)
 _GRIDS: dict = {}
 
 
-def _cached_grid(spark: SparkSession, key: tuple, build) -> S.ZoneGrid:
-    """Zone grids are reused within a session: their statistics depend only on the zone table."""
-    k = (id(spark), spark.sparkContext.applicationId) + key
+def _cached_grid(spark: SparkSession, table: str, base_dir: str, build: Callable[[], S.ZoneGrid]) -> S.ZoneGrid:
+    """Zone grids are reused within a session until the files of their zone table change."""
+    files = T.read_table(spark, base_dir, table).agg(
+        F.max("_metadata.file_modification_time"), F.sum("_metadata.file_size"), F.count(F.lit(1))).first()
+    k = (id(spark), spark.sparkContext.applicationId, table, base_dir, *files)
     if k not in _GRIDS:
         _GRIDS[k] = build()
     return _GRIDS[k]
@@ -34,13 +36,13 @@ def _cached_grid(spark: SparkSession, key: tuple, build) -> S.ZoneGrid:
 
 def nyc_grid(spark: SparkSession, base_dir: str) -> S.ZoneGrid:
     """NYC community districts laid out for grid joins (keeps ``id`` and ``District``)."""
-    return _cached_grid(spark, ("nyc", base_dir),
+    return _cached_grid(spark, "nyc_districts", base_dir,
                         lambda: S.zone_grid(T.nyc_districts(spark, base_dir), "geom", ["id", "District"]))
 
 
 def chicago_grid(spark: SparkSession, base_dir: str) -> S.ZoneGrid:
     """Chicago police districts laid out for grid joins."""
-    return _cached_grid(spark, ("chicago", base_dir),
+    return _cached_grid(spark, "chicago_districts", base_dir,
                         lambda: S.zone_grid(T.chicago_districts(spark, base_dir), "geom", ["DIST_NUM", "DIST_LABEL"]))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from precinct.functions import dates as D
 from precinct.operators import ordered, profile
+from precinct.operators.components import connected_components
 from precinct.sources import tables as T
-from precinct.storage import loaded_from, replace_table
+from precinct.storage import loaded_from, replace_table, write_checkpoint
 
 # Transaction fields in file order.
 FIELDS = ["Timestamp", "From_ID", "From_Account", "To_ID", "To_Account", "Amount", "Currency",
@@ -99,6 +100,78 @@ def laundering_load(spark: SparkSession, base_dir: str, table: str = TABLE) -> D
     return spark.table(table)
 
 
+def load_pattern_files(spark: SparkSession, folder: str, table: str = TABLE) -> DataFrame:
+    """Read a folder of raw pattern files and replace the warehouse transaction table with their rows."""
+    replace_table(label_blocks(T.scan_text_lines(spark, folder, any_line_end=True, full_paths=True)), table, source=folder)
+    return spark.table(table)
+
+
+def attempt_summary(lines: DataFrame) -> DataFrame:
+    """One row per BEGIN line: its label, transactions, accounts, time span and amounts.
+
+    An attempt holds the transaction lines after its BEGIN line, up to the next BEGIN or END
+    line or the file's end. An account with a null part is not counted.
+    """
+    v = F.col("value")
+    begin = v.contains(BEGIN_MARK)
+    marked = lines.withColumn("_set", F.when(begin, F.col("line_no")))
+    filled = write_checkpoint(ordered.forward_fill(marked, ["source_file"], "line_no", "_set", "begin_line")
+                              .where("begin_line IS NOT NULL").drop("_set"), "attempt_lines")
+    keys = ["source_file", "begin_line"]
+    attempts = filled.where(begin).select(*keys, F.get(F.split(v, " - ", -1), 1).alias("Suspicious_Type"))
+    ends = filled.where(v.contains(END_MARK) & ~begin).groupBy(*keys).agg(F.min("line_no").alias("_end"))
+
+    inside = filled.where(~begin).join(ends, keys, "left").where("_end IS NULL OR line_no < _end")
+    rows = enrich_times(inside.select(*keys, *split_fields(v)).where(F.col("Timestamp").rlike("^" + TIMESTAMP_SHAPE)))
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.when(F.col(f"{side}_ID").isNotNull() & F.col(f"{side}_Account").isNotNull(),
+                      F.struct(F.col(f"{side}_ID").alias("bank"), F.col(f"{side}_Account").alias("account"))).alias("held"))
+                      for side in ("From", "To")))
+    by_side = rows.select(*keys, "event_time", F.explode(sides).alias("a")).select(*keys, "event_time", "a.*")
+    facts = by_side.groupBy(*keys, "side", "held").agg(F.count(F.lit(1)).alias("n"), F.min("event_time").alias("low"), F.max("event_time").alias("high"))
+    facts = facts.groupBy(*keys).agg(
+        F.sum(F.when(F.col("side") == "From", F.col("n"))).alias("transactions"),
+        F.count(F.when(F.col("side") == "From", F.col("held"))).alias("senders"),
+        F.count(F.when(F.col("side") == "To", F.col("held"))).alias("receivers"),
+        F.count_distinct("held").alias("accounts"), F.min("low").alias("first_time"), F.max("high").alias("last_time"))
+    amounts = (rows.where("Currency IS NOT NULL").groupBy(*keys, "Currency").agg(F.sum("Amount").alias("total")).groupBy(*keys)
+               .agg(F.map_from_entries(F.collect_list(F.struct("Currency", "total"))).alias("amounts")))
+    out = attempts.join(ends, keys, "left").join(facts, keys, "left").join(amounts, keys, "left")
+    return out.select(*keys, "Suspicious_Type", F.col("_end").isNotNull().alias("closed"),
+                      *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("transactions", "senders", "receivers", "accounts")),
+                      "first_time", "last_time", F.coalesce("amounts", F.create_map().cast("map<string,double>")).alias("amounts"))
+
+
+def laundering_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A summary of every laundering attempt of the pattern files."""
+    return attempt_summary(pattern_lines(spark, base_dir))
+
+
+def linked_accounts(rows: DataFrame) -> DataFrame:
+    """Accounts that transfers connect over any number of steps, each with its group and activity.
+
+    Transfers are reduced to distinct links before groups are sought, so a busy pair or
+    account costs no more than a quiet one.
+    """
+    def account(side: str) -> Column:
+        return F.struct(F.col(f"{side}_ID").alias("bank"), F.col(f"{side}_Account").alias("account"))
+
+    whole = rows.dropna(subset=["From_ID", "From_Account", "To_ID", "To_Account"])
+    links = write_checkpoint(whole.groupBy(account("From").alias("a"), account("To").alias("b")).agg(F.count(F.lit(1)).alias("n")), "account_links")
+    ends = F.array(F.struct(F.col("a").alias("node"), F.col("n").alias("sent"), F.lit(0).cast("long").alias("received")),
+                   F.struct(F.col("b").alias("node"), F.lit(0).cast("long").alias("sent"), F.col("n").alias("received")))
+    accounts = links.select(F.explode(ends).alias("e")).groupBy("e.node").agg(F.sum("e.sent").alias("sent"), F.sum("e.received").alias("received"))
+    grouped = accounts.join(connected_components(links.select("a", "b")), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = grouped.groupBy("root").agg(F.count(F.lit(1)).alias("accounts_in_group"), F.sum("sent").alias("transactions_in_group"))
+    return grouped.join(groups, "root").select(
+        "node.bank", "node.account", F.col("root.bank").alias("group_bank"), F.col("root.account").alias("group_account"),
+        "accounts_in_group", "transactions_in_group", "sent", "received")
+
+
+def account_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of connected accounts that each account of the pattern files belongs to."""
+    return linked_accounts(laundering_rows(spark, base_dir))
+
+
 def laundering_load_strict(spark: SparkSession, base_dir: str, table: str = TABLE + "_strict") -> DataFrame:
     """Strict parse (only lines inside BEGIN/END blocks) loaded into its own table."""
     replace_table(label_blocks_strict(pattern_lines(spark, base_dir)), table)
@@ -170,14 +243,18 @@ def calculate_tax(amount: Column, rate: float = 0.2) -> Column:
     return F.coalesce(amount * F.lit(rate), F.lit(0.0))
 
 
+def enrich_times(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``event_time``, the parsed ``Timestamp``; null where it is no time."""
+    return rows.withColumn("event_time", D.parse_timestamp_ntz(F.col("Timestamp"), "yyyy/MM/dd HH:mm"))
+
+
 def enrich(rows: DataFrame) -> DataFrame:
     """Amount category, large flag, tax and parsed date-time parts of each transaction."""
-    ts = D.parse_timestamp_ntz(F.col("Timestamp"), "yyyy/MM/dd HH:mm")
     a = F.col("Amount")
-    return rows.select(
+    return enrich_times(rows).select(
         "Timestamp", "From_ID", "To_ID", "Currency", "Amount", "Suspicious_Type",
         amount_category(a).alias("amount_category"), is_large_transaction(a).alias("is_large"),
-        calculate_tax(a).alias("tax"), ts.alias("event_time"),
+        calculate_tax(a).alias("tax"), "event_time",
     ).select(
         "*", F.to_date("event_time").alias("event_date"),
         # Not date_format, which would read the time in the session's zone.

@@ -1,10 +1,11 @@
 """A model of district-month crime counts trained on the model table's features.
 
 The model table (one row per complaint pair) is collapsed to one row per district and
-month; the label is the month's complaint count and the features are the group's share
-statistics, district light statistics, camera count and calendar fields. A random
-forest from Spark ML is trained on earlier years and scored on the latest year, so the
-returned predictions are held out from training.
+month. The label is the month's complaint count; the features are what was known when the
+month began: the month before with its count, shares of offences and people, and the
+district's lights, image colours and cameras. A random forest from Spark ML is trained on
+earlier years and scored on the latest year, so the returned predictions are held out
+from training.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,22 +22,41 @@ from precinct.storage import write_checkpoint
 
 KEYS = ["District", "CRIME_YEAR", "CRIME_MONTH"]
 LABEL = "crimes_in_group"
+# Of single complaints, not of district-months.
+NOT_FEATURES = ["CMPLNT_NUM", "CRIME_DAY", "Latitude", "Longitude"]
 
 
-def district_months(model_rows: DataFrame) -> DataFrame:
-    """One row per district-month with numeric features (group statistics are constant
-    within a group, so ``first`` takes them)."""
+def district_months(model_rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per district-month with its count and the features of the month before, and their names.
+
+    A district-month's statistics are the same on all its rows; means are rounded so that
+    the order of adding them up leaves no trace.
+    """
     numeric = [f.name for f in model_rows.schema.fields
-               if isinstance(f.dataType, (T.DoubleType, T.LongType, T.IntegerType))
-               and f.name not in KEYS + ["CMPLNT_NUM", "CRIME_DAY", LABEL]]
-    agg = model_rows.groupBy(*KEYS).agg(F.first(LABEL).alias(LABEL), *[F.first(c).alias(c) for c in numeric])
-    return agg.fillna(0.0, subset=numeric), numeric
+               if isinstance(f.dataType, (T.DoubleType, T.LongType, T.IntegerType)) and f.name not in KEYS + NOT_FEATURES]
+    first = model_rows.select("offence_shares").where("offence_shares IS NOT NULL").first()
+    offences = sorted(first[0]) if first else []
+    shares = {f"offence_{i}": F.col("offence_shares")[o] for i, o in enumerate(offences)}
+    colours = {f"image_{p}": _mean_value("image_colors", p) for p in ("R_avg_", "G_avg_", "B_avg_", "warmth_")}
+    found = {c: F.col(c) for c in numeric} | shares | colours
+    months = model_rows.groupBy(*KEYS).agg(*(F.round(F.avg(c.cast("double")), 9).alias(n) for n, c in found.items()))
+    month = F.col("CRIME_YEAR") * 12 + F.col("CRIME_MONTH")
+    before = months.select("District", (month + 1).alias("_month"), *(F.col(c).alias(f"before_{c}") for c in found))
+    features = [f"before_{c}" for c in found]
+    rows = months.select(*KEYS, LABEL, month.alias("_month")).join(before, ["District", "_month"], "left").drop("_month")
+    return rows.fillna(0.0, subset=features), features
+
+
+def _mean_value(column: str, prefix: str) -> Column:
+    values = F.map_values(F.map_filter(column, lambda k, v: k.startswith(prefix) & v.isNotNull()))
+    return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / F.size(values))
 
 
 def fit_and_score(rows: DataFrame, feature_cols: list[str], seed: int = 7) -> DataFrame:
     """Train on every year but the latest; return predictions for the latest year."""
     last = rows.agg(F.max("CRIME_YEAR")).first()[0]
-    train = rows.where(F.col("CRIME_YEAR") < last)
+    # One row per district and month: a small table, kept in one order so that every run draws the same trees.
+    train = rows.where(F.col("CRIME_YEAR") < last).repartition(1).sortWithinPartitions(*KEYS)
     test = rows.where(F.col("CRIME_YEAR") == last)
     assembler = VectorAssembler(inputCols=feature_cols + ["CRIME_MONTH"], outputCol="features", handleInvalid="keep")
     forest = RandomForestRegressor(labelCol=LABEL, featuresCol="features", numTrees=40, maxDepth=6, seed=seed)

@@ -40,17 +40,22 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.option("inferSchema", True).csv(path)
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_text_lines(spark: SparkSession, path: str, any_line_end: bool = False, full_paths: bool = False) -> DataFrame:
     """Text files as ordered lines: ``source_file``, ``line_no`` (1-based), ``value``.
 
+    ``source_file`` is the file's name, or its path if ``full_paths``, which tells files of
+    equal name in different folders apart.
+
     Files are read line by line in their normal splits, so a huge file spreads over many
-    tasks; only line feeds end a line, so a carriage return stays part of it. Within a split, a row's position follows line order; each split's line count
-    goes to a small table (one row per split) whose per-file prefix sums give every split
+    tasks. Only line feeds end a line, so a carriage return stays part of it, unless
+    ``any_line_end`` lets a carriage return end one too, alone or before a line feed. Within
+    a split, a row's position follows line order; each split's line count goes to a small table (one row per split) whose per-file prefix sums give every split
     its first line number. The lines are checkpointed first so positions stay fixed.
     """
     from precinct.storage import write_checkpoint
 
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    reader = spark.read if any_line_end else spark.read.option("lineSep", "\n")
+    raw = reader.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -63,7 +68,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     local = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos"))
     lines = raw.withColumn("_i", local).join(splits, ["_path", "_block"])
     return lines.select(
-        F.regexp_extract(F.col("_path"), r"([^/]*)$", 1).alias("source_file"),
+        (F.col("_path") if full_paths else F.regexp_extract(F.col("_path"), r"([^/]*)$", 1)).alias("source_file"),
         (F.col("_first") + F.col("_i")).cast("long").alias("line_no"),
         "value",
     )

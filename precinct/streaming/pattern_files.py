@@ -66,8 +66,10 @@ def start_pattern_stream(spark: SparkSession, landing_dir: str, table_path: str,
     if table:
         try:
             _register(spark, table, table_path)
-        except AnalysisException:
-            pass  # nothing loaded yet; the first batch registers the table
+        except AnalysisException as missing:
+            # Nothing loaded yet: the first batch registers the table.
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -82,7 +84,9 @@ def loaded_rows(spark: SparkSession, table_path: str) -> DataFrame:
     cols = L.FIELDS + ["Suspicious_Type"]
     try:
         df = spark.read.parquet(table_path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         empty = spark.createDataFrame([], L.label_blocks(spark.createDataFrame([], LINE_SCHEMA)).schema)
         return empty.select(*cols)
     return df.select(*[F.col(c) for c in cols])

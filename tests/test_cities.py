@@ -64,3 +64,10 @@ def test_value_counts_render_text(spark):
     df = spark.createDataFrame([(True, 2021), (False, 2021), (None, None)], "Arrest boolean, year int")
     got = sorted(map(tuple, C.value_counts(df, ["Arrest", "year"]).collect()))
     assert got == [("Arrest", "false", 1), ("Arrest", "true", 1), ("year", "2021", 2)]
+
+
+def test_radix_codes_refuse_any_blank(spark, tmp_path):
+    # Made-up crime codes; only the first two are base-32 numbers.
+    spark.createDataFrame([(c,) for c in ("0110", "1z", "1V", "0110\n", " 1", "")], "IUCR string").write.parquet(f"{tmp_path}/chicago_crimes.parquet")
+    got = {r.iucr: r.iucr_int for r in C.iucr_radix_codes(spark, str(tmp_path)).collect()}
+    assert got == {"0110": 1056, "1V": 63, "1z": None, "0110\n": None, " 1": None, "": None}

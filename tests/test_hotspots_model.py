@@ -7,12 +7,12 @@ from precinct.plans import hotspots as H
 from precinct.plans import modeling as M
 
 
-def _brute_clusters(points, cell, min_points):
+def _brute_clusters(points, cell, times_mean):
     counts = {}
     for x, y in points:
         k = (math.floor(x / cell), math.floor(y / cell))
         counts[k] = counts.get(k, 0) + 1
-    dense = {k for k, n in counts.items() if n >= min_points}
+    dense = {k for k, n in counts.items() if n >= times_mean * sum(counts.values()) / len(counts)}
     seen, comps = set(), []
     for k in dense:
         if k in seen:
@@ -36,13 +36,17 @@ def test_clusters_match_brute_force(spark):
     pts += [(0.7 + i * 0.004, 0.7 + i * 0.004) for i in range(40) for _ in range(5)]
     pts += [(rnd.random(), rnd.random()) for _ in range(300)]
     df = spark.createDataFrame(pts, "x double, y double")
-    got = sorted((r.cell_count, r.incident_count) for r in H.clusters(df, "x", "y", 0.005, 5).collect())
-    assert got == _brute_clusters(pts, 0.005, 5)
+    got = sorted((r.cell_count, r.incident_count) for r in H.clusters(df, "x", "y", 0.005, 1.5).collect())
+    assert len(got) > 3 and got == _brute_clusters(pts, 0.005, 1.5)
 
 
-def test_hotspots_cover_dense_cells(spark, small):
-    rows = H.hotspot_clusters(spark, small).collect()
-    assert all(r.incident_count >= H.DEFAULT_MIN_POINTS for r in rows)
+def test_hotspots_do_not_depend_on_volume(spark, medium, tmp_path):
+    for table in ("complaints", "nyc_districts"):
+        rows = spark.read.parquet(f"{medium}/{table}.parquet")
+        (rows.crossJoin(spark.range(10)).drop("id") if table == "complaints" else rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    once, tenfold = ({(r.cluster_id, r.cell_count): r.incident_count for r in H.hotspot_clusters(spark, base).collect()}
+                     for base in (medium, str(tmp_path)))
+    assert len(once) > 5 and tenfold == {k: 10 * n for k, n in once.items()}
 
 
 def test_model_beats_baseline_on_held_out_year(spark, medium):

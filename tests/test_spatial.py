@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -120,6 +122,15 @@ def test_wkt_validity(spark):
     assert got == ["POINT", "POLYGON", None, None, None, None, None, None, "LINESTRING", None, "MULTIPOLYGON"]
 
 
+def test_wkt_numbers_and_trailing_text(spark):
+    # Made-up points written in every allowed way, then texts with something after the geometry.
+    good = {"POINT (.5 .6)": (0.5, 0.6), "POINT (1. 2.)": (1.0, 2.0), "POINT (+1 2)": (1.0, 2.0), "POINT(-.5 +.25)": (-0.5, 0.25),
+            "POINT (1e2 -1.5E-1)": (100.0, -0.15), "POINT (1.e1 2)": (10.0, 2.0)}
+    bad = ["POINT(1 2) junk", "POINT (1 2) (3 4)", "POINT (1 2)))", "POINT (1 2), (3 4)", "POLYGON ((0 0, 1 0, 1 1, 0 0)) x"]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", G.wkt_to_geometry(F.col("t")).alias("g")).collect()
+    assert {r.t: (r.g.xmin, r.g.ymin) for r in rows if r.g} == good
+
+
 def test_wkt_round_trip(spark):
     texts = ["POLYGON ((0 0, 1.5 0, 1.5 1, 0 0), (0.2 0.1, 0.3 0.1, 0.3 0.2, 0.2 0.1))",
              "MULTIPOLYGON (((0 0, 1 0, 1 1, 0 0)), ((5 5, 6 5, 6 6, 5 5)))", "POINT (-73.5 40.25)"]
@@ -243,3 +254,22 @@ def test_distance_zero_keeps_lines_and_points(spark):
     got = sorted(map(tuple, S.join_points_within_distance(pts, sh, "g", ["sid"], "x", "y", 0.0)
                      .select("pid", "sid", "distance").collect()))
     assert got == [(1, 1, 0.0), (2, 2, 0.0), (3, 3, 0.0), (5, 1, 0.0)]
+
+
+def test_huge_shapes_leave_the_others_alone(spark):
+    # Made-up boxes in a city, and one the size of the world.
+    rng = random.Random(12)
+    boxes = [(k, rng.uniform(0, 1), rng.uniform(0, 1), 0.002) for k in range(3000)] + [(9999, -180.0, -90.0, 360.0)]
+    points = [(k, rng.uniform(0, 1), rng.uniform(0, 1)) for k in range(400)]
+    wkt = [(k, f"POLYGON (({x} {y}, {x + w} {y}, {x + w} {y + w}, {x} {y + w}, {x} {y}))") for k, x, y, w in boxes]
+    shapes = spark.createDataFrame(wkt, "id int, w string").select("id", G.wkt_to_geometry(F.col("w")).alias("g"))
+    table = spark.createDataFrame(points, "p int, x double, y double")
+    for d in (0.0, 0.003):
+        def apart(k, px, py, x, y, w):
+            return math.hypot(max(x - px, 0, px - x - w), max(y - py, 0, py - y - w))
+        want = {(p, k) for p, px, py in points for k, x, y, w in boxes if apart(k, px, py, x, y, w) <= d}
+        got = S.join_points_within_distance(table, shapes, "g", ["id"], "x", "y", d)
+        assert {(r.p, r.id) for r in got.collect()} == want and len(want) > 400
+    zones = S.zone_grid(shapes.where("id < 50"), "g", ["id"])
+    world = shapes.where("id = 9999").withColumnRenamed("id", "s")
+    assert S.join_shapes_to_zones(world, "g", zones, ["id"]).count() == 50
