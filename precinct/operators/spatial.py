@@ -200,6 +200,24 @@ def join_points_to_zones(points: DataFrame, grid: ZoneGrid, x: str, y: str) -> D
     return joined.where(hit).drop("_cx", "_cy", "_cell_edges", "_interior")
 
 
+def zones_at_points(points: DataFrame, grid: ZoneGrid, x: str, y: str, out: str = "zones") -> DataFrame:
+    """Every point with the array ``out`` of the zones that hold it or have it on their boundary.
+
+    Each grid cell is one row with all its zones, so a point meets one row and no later
+    shuffle is needed to bring its zones together. A point in no zone, or without
+    coordinates, has an empty array.
+    """
+    size = F.lit(grid.cell_size)
+    cells = grid.point_cells()
+    kept = [c for c in cells.columns if c not in ("_cx", "_cy", "_interior", "_cell_edges")]
+    by_cell = cells.groupBy("_cx", "_cy").agg(F.collect_list(F.struct(*kept, "_interior", "_cell_edges")).alias("_near"))
+    located = points.withColumns({"_cx": F.floor(F.col(x) / size), "_cy": F.floor(F.col(y) / size)})
+    joined = located.join(F.broadcast(by_cell) if grid.broadcast else by_cell, ["_cx", "_cy"], "left")
+    holding = F.filter("_near", lambda z: z["_interior"] | G.point_in_edges(F.col(x), F.col(y), z["_cell_edges"]))
+    zones = F.transform(holding, lambda z: F.struct(*(z[c].alias(c) for c in kept)))
+    return joined.withColumn(out, F.coalesce(zones, F.array())).drop("_cx", "_cy", "_near")
+
+
 def join_shapes_to_zones(shapes: DataFrame, geom: str, grid: ZoneGrid, zone_key: list[str]) -> DataFrame:
     """Inner join of any geometries to every zone they share at least one point with.
 

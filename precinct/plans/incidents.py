@@ -95,20 +95,19 @@ def incidents_per_district_month(spark: SparkSession, base_dir: str) -> DataFram
 def join_coverage_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many located complaints found a district: a check on the spatial assignment."""
     c = T.read_table(spark, base_dir, "complaints")
-    located_rows = located(c.select("CMPLNT_FR_DT", "Latitude", "Longitude"), "CMPLNT_FR_DT").count()
-    pairs = write_checkpoint(complaint_pairs(spark, base_dir).select("_rid", "CMPLNT_NUM", "District"),
-                             "coverage_pairs")
-    matched = pairs.agg(
-        F.count(F.lit(1)).alias("matched_pairs"),
-        F.count_distinct("_rid").alias("matched_rows"),
-        F.count_distinct("CMPLNT_NUM").alias("distinct_complaints"),
-        F.count_distinct("District").alias("distinct_districts"),
-    )
-    return matched.select(
-        F.lit(located_rows).cast("bigint").alias("located_rows"), "matched_pairs", "matched_rows",
-        (F.lit(located_rows) - F.col("matched_rows")).cast("bigint").alias("unmatched_rows"),
-        "distinct_complaints", "distinct_districts",
+    rows = located(c.select("CMPLNT_NUM", "CMPLNT_FR_DT", "Latitude", "Longitude"), "CMPLNT_FR_DT")
+    held = S.zones_at_points(rows, nyc_grid(spark, base_dir), "Longitude", "Latitude")
+    n = F.size("zones")
+    found = held.agg(
+        F.count(F.lit(1)).alias("located_rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("matched_pairs"),
+        F.count_if(n > 0).alias("matched_rows"),
+        F.count_if(n == 0).alias("unmatched_rows"),
+        F.count_distinct(F.when(n > 0, F.col("CMPLNT_NUM"))).alias("distinct_complaints"),
+        # As many different arrays as there are ways for districts to meet.
+        F.size(F.array_distinct(F.flatten(F.collect_set(F.transform("zones", lambda z: z["District"]))))).cast("bigint").alias("distinct_districts"),
     )
+    return found
 
 
 # Offence classes used for the violent / property / other shares.
