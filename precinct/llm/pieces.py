@@ -27,6 +27,8 @@ SPACE = "▁"
 SHARPNESS = 1.0
 #: A longer word is cut into lattices of about this many characters.
 WORD_CHARS = 64
+#: Bytes of text whose words are drawn together; their tables then fit a processor's cache.
+RUN_BYTES = 1 << 18
 #: Factor on the weight of each character of a piece. It is the same for every segmentation of a
 #: word, so it changes no draw, and keeps the totals of long words within range.
 EVEN = 16.0
@@ -74,9 +76,9 @@ class PieceVocabulary:
         keys = np.array(list(beginnings), np.uint64)
         order = np.argsort(keys)
         #: Hashes of all beginnings of pieces, and the piece that each one is, or -1.
-        self.beginnings, self.pieces = np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(np.array(list(beginnings.values()))[order], -1)
+        self.beginnings, self.pieces = np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(np.array(list(beginnings.values()), np.int32)[order], np.int32(-1))
         #: Where the hashes with each leading 20 bits start, and how many share them at most.
-        self.leading = np.searchsorted(self.beginnings, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
+        self.leading = np.searchsorted(self.beginnings, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44)).astype(np.int32)
         self.crowd = int(np.diff(self.leading).max())
 
     def begins(self, keys: np.ndarray) -> np.ndarray:
@@ -100,63 +102,63 @@ class _Lattices:
     """
 
     def __init__(self, words: list[str], vocabulary: PieceVocabulary):
-        lengths = np.array([len(w) for w in words], np.int64)
-        starts = np.cumsum([0, *lengths])
-        word = np.repeat(np.arange(len(words)), lengths)
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-        place = np.arange(len(codes)) - starts[word]
+        lengths = np.fromiter(map(len, words), np.int32, len(words))
+        starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        place = np.arange(len(codes), dtype=np.int32) - starts[word]
         left = lengths[word] - place
-        matched = np.where((codes == ord(SPACE)) & (place > 0), 0x1FFFFF, codes) + np.uint64(1)  # the text's own mark is no space
+        matched = np.where((codes == ord(SPACE)) & (place > 0), 0x1FFFFF, codes).astype(np.uint64) + np.uint64(1)  # the text's own mark is no space
 
-        at, keys, spelled = np.arange(len(codes)), np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
+        at, keys, spelled = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
         found = []
         for n in range(1, vocabulary.longest + 1):
             fits = left[at] >= n
-            at, keys = at[fits], (keys[fits] + matched[at[fits] + n - 1]) * MULTIPLIER
+            at, keys = at[fits], (keys[fits] + matched[at[fits] + (n - 1)]) * MULTIPLIER
             near = vocabulary.begins(keys)
             fits = vocabulary.beginnings[near] == keys
             at, keys, piece = at[fits], keys[fits], vocabulary.pieces[near[fits]]
             whole = piece >= 0
-            found.append((at[whole], np.full(whole.sum(), n), piece[whole], vocabulary.weights[piece[whole]]))
+            found.append((at[whole], np.full(whole.sum(), n, np.int32), piece[whole]))
             if n == 1:
                 spelled[at[whole]] = False
-        alone = np.flatnonzero(spelled)
-        found.append((alone, np.ones(len(alone), np.int64), -1 - codes[alone].astype(np.int64), np.full(len(alone), vocabulary.spelled_weight)))
-        at, n, symbol, weight = (np.concatenate(c) for c in zip(*found))
+        alone = np.flatnonzero(spelled).astype(np.int32)
+        found.append((alone, np.ones(len(alone), np.int32), -1 - codes[alone].astype(np.int32)))
+        at, n, symbol = (np.concatenate(c) for c in zip(*found))
+        weight = np.where(symbol < 0, vocabulary.spelled_weight, vocabulary.weights[np.maximum(symbol, 0)])
 
         source = at + word[at]
         target = source + n
+        place = place[at]
         reach = np.zeros(len(codes) + len(words))
-        reach[starts[:-1] + np.arange(len(words))] = 1
+        self.ends = starts[1:] + np.arange(len(words), dtype=np.int32)
+        reach[self.ends - lengths] = 1
         longest = int(lengths.max(initial=0))
-        by_place = np.argsort(place[at].astype(np.min_scalar_type(longest)), kind="stable")
-        ends = np.cumsum([0, *np.bincount(place[at], minlength=longest)])
-        for a, b in zip(ends[:-1], ends[1:]):
+        by_place = np.argsort(place.astype(np.min_scalar_type(longest)), kind="stable").astype(np.int32)
+        cuts = np.cumsum([0, *np.bincount(place, minlength=longest)])
+        for a, b in zip(cuts[:-1], cuts[1:]):
             here = by_place[a:b]  # no two of these end at one node
-            reach[target[here]] += reach[source[here]] * weight[here]
-
-        order = np.argsort(target * (vocabulary.longest + 1) - n)
-        source, target, self.symbols = source[order], target[order], symbol[order]
-        shares = (reach[source] * weight[order] / np.maximum(reach[target], 1e-300) * 2.0 ** 32).astype(np.int64)
-        so_far = np.concatenate([[0], np.cumsum(shares)])
-        opens = np.concatenate([[True], target[1:] != target[:-1]]) if len(target) else np.zeros(0, bool)
-        below = so_far[:-1][opens][np.cumsum(opens) - 1]
-        last = np.concatenate([opens[1:], [True]]) if len(target) else opens
-        self.thresholds = (target << 32) + np.where(last, (1 << 32) - 1, so_far[1:] - below - 1)
-        self.sources = source
-        self.first = np.zeros(len(reach), np.int64)
-        self.first[target[opens]] = np.flatnonzero(opens)
-        self.ends = starts[1:] + np.arange(len(words))
-        self.inner = np.zeros(len(reach), bool)
-        self.inner[target] = True
+            weight[here] *= reach[source[here]]
+            reach[target[here]] += weight[here]
+
+        order = np.argsort(target.astype(np.int64) * (vocabulary.longest + 1) - n)
+        self.sources, target, self.symbols = source[order], target[order], symbol[order]
+        shares = (weight[order] / np.maximum(reach[target], 1e-300) * 2.0 ** 32).astype(np.int64)
+        opens = np.flatnonzero(np.diff(target, prepend=-1))
+        so_far = np.cumsum(shares)
+        so_far -= np.repeat(so_far[opens] - shares[opens], np.diff(opens, append=len(target)))
+        self.thresholds = np.clip(so_far - 1, 0, (1 << 32) - 1).astype(np.uint32)
+        self.thresholds[np.append(opens[1:], len(target))[:len(opens)] - 1] = (1 << 32) - 1
+        self.first = np.full(len(reach), -1, np.int32)
+        self.first[target[opens]] = opens
 
     def arrivals(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """The arrival that each 32-bit draw picks at its node."""
-        chosen, wanted = self.first[nodes], (nodes << 32) + draws
-        below = np.flatnonzero(self.thresholds[chosen] < wanted)
+        chosen = self.first[nodes]
+        below = np.flatnonzero(self.thresholds[chosen] < draws)
         while len(below):
             chosen[below] += 1
-            below = below[self.thresholds[chosen[below]] < wanted[below]]
+            below = below[self.thresholds[chosen[below]] < draws[below]]
         return chosen
 
 
@@ -166,7 +168,7 @@ def _draws(seeds: np.ndarray, step: int) -> np.ndarray:
         z = seeds + np.uint64(0x9E3779B97F4A7C15) * np.uint64(step + 1)
         z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((z ^ (z >> np.uint64(31))) >> np.uint64(32)).astype(np.int64)
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(32)).astype(np.uint32)
 
 
 def _words(text: str) -> list[str]:
@@ -188,40 +190,40 @@ def _parts(word: str) -> Iterator[str]:
 
 def sample_ids(texts: list[str], keys: np.ndarray, vocabulary: PieceVocabulary) -> list[np.ndarray]:
     """One drawn segmentation of each text, as piece ids; equal keys and texts give equal ids."""
-    numbers: dict[str, int] = {}
-    words = [[numbers.setdefault(w, len(numbers)) for w in _words(t)] for t in texts]
-    lattices = _Lattices(list(numbers), vocabulary)
-    counts = np.array([len(w) for w in words], np.int64)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    starts = np.cumsum([0, *counts])
-    node = lattices.ends[np.fromiter(itertools.chain.from_iterable(words), np.int64, starts[-1])]
+    split = [_words(t) for t in texts]
+    starts = np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)]).astype(np.int64)
+    distinct = list(dict.fromkeys(itertools.chain.from_iterable(split)))
+    numbers = dict(zip(distinct, range(len(distinct))))
+    lattices = _Lattices(distinct, vocabulary)
+    node = lattices.ends[np.fromiter(map(numbers.__getitem__, itertools.chain.from_iterable(split)), np.int32, starts[-1])]
+    counts = np.diff(starts)
     with np.errstate(over="ignore"):
-        place = np.arange(len(node), dtype=np.uint64) - starts[owner].astype(np.uint64)
-        seeds = keys.astype(np.int64).view(np.uint64)[owner] * np.uint64(0xD6E8FEB86659FD93) + place * np.uint64(0xA0761D6478BD642F)
+        place = np.arange(len(node), dtype=np.uint64) - np.repeat(starts[:-1].astype(np.uint64), counts)
+        seeds = np.repeat(keys.astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93), counts) + place * np.uint64(0xA0761D6478BD642F)
 
     # Every word steps back by one piece at a time, all words together.
-    alive, found, step = np.arange(len(node)), [], 0
+    alive, found, steps = np.arange(len(node), dtype=np.int32), [], np.zeros(len(node), np.int32)
     while len(alive):
-        arrival = lattices.arrivals(node[alive], _draws(seeds[alive], step))
+        arrival = lattices.arrivals(node[alive], _draws(seeds[alive], len(found)))
         found.append((alive, lattices.symbols[arrival]))
+        steps[alive] += 1
         node[alive] = lattices.sources[arrival]
-        alive = alive[lattices.inner[node[alive]]]
-        step += 1
-    last = np.cumsum(sum((np.bincount(w, minlength=len(node)) for w, _ in found), np.zeros(len(node), np.int64)))
-    drawn = np.empty(last[-1] if len(last) else 0, np.int64)
-    for step, (words_there, symbols) in enumerate(found):
-        drawn[last[words_there] - 1 - step] = symbols
+        alive = alive[lattices.first[node[alive]] >= 0]
+    last = np.cumsum(steps, dtype=np.int64)
+    drawn = np.empty(last[-1] if len(last) else 0, np.int32)
+    for step, (words_there, symbols) in enumerate(found, 1):
+        drawn[last[words_there] - step] = symbols
     firsts = np.concatenate([[0], last])[starts]
 
     # Characters without a piece of their own become the ids of their bytes.
-    size, spelled = np.ones(len(drawn), np.int64), drawn < 0
+    size, spelled = np.ones(len(drawn), np.int32), drawn < 0
     codes, which_code = np.unique(-1 - drawn[spelled], return_inverse=True)
     spellings = [[vocabulary.byte_ids[v] for v in chr(c).encode("utf-8", "surrogatepass")] for c in codes.tolist()]
     size[spelled] = np.array([len(s) for s in spellings], np.int64)[which_code]
     flat = np.repeat(drawn, size)
     flat[np.repeat(spelled, size)] = list(itertools.chain.from_iterable(spellings[c] for c in which_code.tolist()))
     ends = np.concatenate([[0], np.cumsum(size)])[firsts]
-    return [flat[a:b].astype(np.int32) for a, b in zip(ends[:-1], ends[1:])]
+    return [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
 def sampled_pieces(spark: SparkSession, key: Column, text: Column, vocabulary_path: str, sharpness: float = SHARPNESS) -> Column:
@@ -235,7 +237,7 @@ def sampled_pieces(spark: SparkSession, key: Column, text: Column, vocabulary_pa
     def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
         pieces = _pieces(vocabulary.value, sharpness)
         out = []
-        for a, n in byte_runs(texts):
+        for a, n in byte_runs(texts, RUN_BYTES):
             seeds = keys.slice(a, n).to_numpy(zero_copy_only=False)
             out.extend(sample_ids([t or "" for t in texts.slice(a, n).to_pylist()], seeds, pieces))
         ends = np.cumsum([0, *map(len, out)])

@@ -8,7 +8,6 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -19,46 +18,41 @@ ODD = ["", " ", "a", " a  b ", "▁x▁▁ y▁", "日本 語🙂", "\n\t\r", "
 
 
 @functools.cache
-def read_vocabulary() -> PieceVocabulary:
+def vocabulary() -> PieceVocabulary:
     return PieceVocabulary(Path(PATH).read_bytes())
 
 
-@pytest.fixture
-def vocabulary():
-    return read_vocabulary()
-
-
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(alphabet=st.one_of(st.characters(), st.sampled_from(" ▁aeint"))), max_size=5), st.integers(-2 ** 63, 2 ** 63 - 1))
 def test_decoding_is_lossless(texts, key):
-    vocabulary = read_vocabulary()
-    found = sample_ids(texts, np.full(len(texts), key), vocabulary)
-    assert [vocabulary.decode(i) for i in found] == texts
+    found = sample_ids(texts, np.full(len(texts), key), vocabulary())
+    assert [vocabulary().decode(i) for i in found] == texts
 
 
-def test_draws_depend_on_key_and_text_only(vocabulary):
+def test_draws_depend_on_key_and_text_only():
     texts = ["some words to be cut in many ways", "another text", "some words to be cut in many ways"] * 20
     keys = np.arange(60)
-    together = sample_ids(texts, keys, vocabulary)
-    alone = [sample_ids([t], np.array([k]), vocabulary)[0] for t, k in zip(texts, keys)]
+    together = sample_ids(texts, keys, vocabulary())
+    alone = [sample_ids([t], np.array([k]), vocabulary())[0] for t, k in zip(texts, keys)]
     assert all(np.array_equal(a, b) for a, b in zip(together, alone))
     assert len({tuple(i.tolist()) for i in together[::3]}) > 5
 
 
-def test_frequencies_follow_the_weights(vocabulary):
-    pieces = {vocabulary.text[i].decode(errors="replace"): vocabulary.weights[i] / EVEN ** len(vocabulary.text[i]) for i in np.flatnonzero(vocabulary.weights)}
+def test_frequencies_follow_the_weights():
+    known = vocabulary()
+    weights = {known.text[i].decode(errors="replace"): known.weights[i] / EVEN ** len(known.text[i]) for i in np.flatnonzero(known.weights)}
 
     def ways(rest):
         if not rest:
             yield (), 1.0
         for n in range(1, len(rest) + 1):
-            if rest[:n] in pieces:
+            if rest[:n] in weights:
                 for tail, w in ways(rest[n:]):
-                    yield (rest[:n], *tail), w * pieces[rest[:n]]
+                    yield (rest[:n], *tail), w * weights[rest[:n]]
 
     every = dict(ways(" then"))
     total, drawn = sum(every.values()), 40_000
-    seen = Counter(tuple(vocabulary.text[i].decode() for i in ids) for ids in sample_ids(["then"] * drawn, np.arange(drawn), vocabulary))
+    seen = Counter(tuple(known.text[i].decode() for i in ids) for ids in sample_ids(["then"] * drawn, np.arange(drawn), vocabulary()))
     assert set(seen) <= set(every) and len(seen) > 3
     assert all(abs(seen[k] / drawn - w / total) < 0.012 for k, w in every.items())
 
