@@ -165,7 +165,5 @@ def _summary_sql(c: str, t: str) -> str:
 
 COLUMN_SUMMARY_SQL = " UNION ALL ".join(_summary_sql(c, t) for c, t in COMPLAINT_SCHEMA)
 
-# Reference SQL for the CSV round trip: every value back as written, empty text as null.
-COMPLAINTS_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
-    f'NULLIF("{c}", \'\') AS "{c}"' if t == "string" else f'"{c}"' for c, t in COMPLAINT_SCHEMA
-) + " FROM complaints"
+# Reference SQL for the CSV round trip: every value back as written.
+COMPLAINTS_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(f'"{c}"' for c, _ in COMPLAINT_SCHEMA) + " FROM complaints"
