@@ -198,9 +198,10 @@ def fit(pages: Iterable[str]) -> PageModel:
 
 def learn(pages: DataFrame, sample: int = SAMPLE_PAGES) -> PageModel:
     """A model from at most ``sample`` pages, those with the smallest hashes, of up to ``SAMPLE_CHARS`` characters."""
-    chosen = pages.select("page_id", "html").where(F.length("html").between(1, SAMPLE_CHARS))
-    rows = chosen.orderBy(F.xxhash64("page_id"), "page_id", "html").limit(sample).collect()
-    return fit(r["html"] for r in rows)
+    # Ids are chosen first, so that no task sends more pages than the sample has.
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(sample).distinct()
+    texts = pages.select("page_id", "html").where(F.length("html").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen), "page_id")
+    return fit(r["html"] for r in texts.orderBy("page_id", "html").limit(sample).collect())
 
 
 def main_text(spark: SparkSession, html: Column, model: PageModel) -> Column:
