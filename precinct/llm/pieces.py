@@ -243,7 +243,8 @@ def sampled_pieces(spark: SparkSession, key: Column, text: Column, vocabulary_pa
         ends = np.cumsum([0, *map(len, out)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *out])))
 
-    return encode(F.coalesce(key, F.lit(0)).cast("long"), text)
+    # Spark repeats a deterministic function for every column that uses its result; this one is costly.
+    return encode.asNondeterministic()(F.coalesce(key, F.lit(0)).cast("long"), text)
 
 
 def joined_pieces(spark: SparkSession, ids: Column, vocabulary_path: str) -> Column:
