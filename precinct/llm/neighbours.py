@@ -3,7 +3,8 @@
 Every vector is represented by its nearest pivots in order. Each block of the index keeps
 one inverted file per pivot with the vectors that have it and at which place; a query
 reads the files of its own pivots only, ranks vectors by the footrule distance between the
-two orders, and takes exact inner products of the best ranked.
+two orders, and takes exact inner products of the best ranked. That distance follows the
+angle and hardly the length, so the best of every band of similar length are taken too.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ NEIGHBOURS = 20
 #: Vectors drawn as pivots, and how many of them represent a vector.
 PIVOTS = 256
 PLACES = 64
-#: Share of a block, and least number of its vectors, whose exact products are taken.
+#: Share of a block and of each of its length bands, and least number of their vectors, whose exact products are taken.
 RERANKED_SHARE = 0.2
 RERANKED_LEAST = 400
+#: How many times longer than its shortest vector the longest of a band may be.
+BAND_RATIO = 1.5
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 QUERY_EVERY = 20
@@ -43,9 +46,14 @@ class InvertedFiles:
         by_pivot = np.argsort(orders, axis=None, kind="stable")
         self.rows, self.at = np.divmod(by_pivot, self.places)
         self.ends = np.searchsorted(orders.ravel()[by_pivot], np.arange(pivots + 1))
+        lengths = np.sqrt((vectors ** 2).sum(axis=1))
+        _, band = np.unique(np.floor(np.log(lengths.max() / lengths) / np.log(BAND_RATIO)), return_inverse=True)
+        bands = np.split(np.argsort(band, kind="stable"), np.cumsum(np.bincount(band))[:-1])
+        #: The whole block, and its bands if there are several.
+        self.groups = [np.arange(len(vectors)), *(bands if len(bands) > 1 else [])]
 
-    def ranked(self, order: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` rows nearest to ``order`` by footrule distance.
+    def ranked(self, order: np.ndarray) -> np.ndarray:
+        """The rows nearest to ``order`` by footrule distance, in the block and in each length band.
 
         A pivot that one order lacks counts as standing after its last place, so the
         distance is a constant less twice what the common pivots add up to here.
@@ -54,7 +62,11 @@ class InvertedFiles:
         for place, pivot in enumerate(order):
             posted = slice(self.ends[pivot], self.ends[pivot + 1])
             common[self.rows[posted]] += self.places - np.maximum(self.at[posted], place)
-        return np.argpartition(-common, most - 1)[:most] if most < len(common) else np.arange(len(common))
+        near = np.zeros(len(common), bool)
+        for rows in self.groups:
+            most = max(RERANKED_LEAST, int(len(rows) * RERANKED_SHARE))
+            near[rows[np.argpartition(-common[rows], most - 1)[:most]] if most < len(rows) else rows] = True
+        return np.flatnonzero(near)
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -118,10 +130,9 @@ def _search_block(pivots: np.ndarray, longest: float, count: int):
         vectors, wanted, ids = _matrix(posted.column("embedding")), _matrix(queries.column("embedding")), posted.column("ids").to_pylist()
         first = np.array([i[0] for i in ids])
         files = InvertedFiles(vectors, orders(lengthened(vectors) @ lengthened(pivots).T), len(pivots))
-        most = min(len(vectors), max(RERANKED_LEAST, int(len(vectors) * RERANKED_SHARE)))
         out: list[tuple[int, int, float]] = []
         for query, vector, order in zip(queries.column("query").to_pylist(), wanted, orders(wanted @ pivots.T)):
-            rows = files.ranked(order, most)
+            rows = files.ranked(order)
             scores = vectors[rows] @ vector
             for k in np.lexsort((first[rows], -scores))[:count + 1].tolist():
                 out.extend((query, i, scores[k]) for i in ids[rows[k]])

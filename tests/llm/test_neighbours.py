@@ -30,6 +30,19 @@ def test_recall_on_vectors_of_any_length(spark):
     assert hits / 2000 >= 0.9
 
 
+def test_recall_with_a_few_long_vectors(spark):
+    rng = np.random.default_rng(5)
+    data = rng.normal(size=(6000, 64))
+    data *= np.where(np.arange(6000) % 100 == 7, 10, 1)[:, None] / np.linalg.norm(data, axis=1, keepdims=True)
+    vectors = data.astype(np.float32).astype(float)
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], SCHEMA)
+    found = {(r.query_id, r.vec_id) for r in search(table, table.where("vec_id % 60 = 0")).collect()}
+    products = vectors[::60] @ vectors.T
+    products[np.arange(100), np.arange(0, 6000, 60)] = -np.inf
+    nearest = np.argsort(-products, axis=1)[:, :20]
+    assert sum((60 * q, i) in found for q, row in enumerate(nearest.tolist()) for i in row) / nearest.size >= 0.95
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     good = {k: np.array([1.0, 0.0]) for k in range(0, 60)} | {100: np.array([0.0, 1.0]), 101: np.array([0.5, 5.0]), 102: np.array([-1.0, 0.0])}
     bad = [(200, None, 0), (220, [0.0, 0.0], 0), (240, [1.0, None], 0), (260, [float("nan"), 1.0], 0), (280, [float("inf"), 1.0], 0), (300, [1.0], 0), (320, [], 0)]
