@@ -39,9 +39,12 @@ CLOSED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": (
              "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
-#: Elements that hold the article, and those that hold something else, where pages say so.
-ARTICLE = frozenset(["article", "main"])
+#: Elements that hold the article, the surest first, and those that hold something else, where pages say so.
+ARTICLE = ("article", "main")
 ASIDE = frozenset("nav footer aside form dialog head title".split())
+#: Names of boxes that hold adverts or readers' comments, also inside the article's element, and beginnings of names that may.
+FOREIGN = frozenset(".ad .ads .advert .adverts .advertisement .advertisements .comment .comments".split())
+MAYBE_FOREIGN = (".ads", ".advert", ".comment", ".discuss", ".disqus", ".promo", ".replies", ".sponsor")
 
 NAME_PART = re.compile(r"[A-Za-z]+")
 BLANKS = re.compile(r"\s+")
@@ -164,13 +167,21 @@ class PageModel:
 
 
 def label_by_elements(blocks: list[Block]) -> list[int] | None:
-    """1 for blocks inside the page's article element and no other kind inside it; None if it has none."""
-    if not any(ARTICLE & set(b.around) for b in blocks):
+    """1 for blocks inside the page's article element and no other kind inside it.
+
+    None if the page has no such element, or if it leaves in doubt what is the article: by further
+    articles inside the first, or by names that only may stand for adverts or comments.
+    """
+    holder = next((tag for tag in ARTICLE if any(tag in b.around for b in blocks)), None)
+    if holder is None:
         return None
     out = []
     for b in blocks:
-        inner = max((k for k, n in enumerate(b.around) if n in ARTICLE), default=None)
-        out.append(int(inner is not None and not ASIDE & set(b.around[inner:])))
+        inside = b.around[b.around.index(holder) + 1:] if holder in b.around else None
+        own = next((k for k, n in enumerate(inside or ()) if n[0] != "."), len(inside or ()))
+        out.append(int(inside is not None and not (ASIDE | FOREIGN) & set(inside[own:])))
+        if out[-1] and (holder in inside or any(n.startswith(MAYBE_FOREIGN) for n in inside)):
+            return None
     return out
 
 

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from precinct.llm.extraction import fit, learn, main_text, page_blocks, page_texts
+from precinct.llm.extraction import fit, label_by_elements, learn, main_text, page_blocks, page_texts
 from precinct.sources.tables import read_table
 
 
@@ -33,6 +33,20 @@ def test_unseen_layout(model):
     assert model.main_text(page) == "\n\n".join(story)
 
 
+def test_comments_and_adverts_in_the_article_element_are_not_learnt():
+    # An invented page.
+    story = ["Harbour road reopens", "The water fell overnight, and crews cleared the last of the mud before dawn.", "Buses run again from Monday, the council said."]
+    comments = "<section id='comments'><div class='comment'><p>About time, I have walked to work for a week, and in the rain.</p></div></section>"
+    page = "<nav><a href='/'>Home</a></nav><main><article><h1>{}</h1><p>{}</p>{}<p>{}</p></article>" + comments + "</main><footer>&copy; The Gazette</footer>"
+    clean, advert = (page.format(*story[:2], box, story[2]) for box in ("", "<div class='ad'>Buy boots today.</div>"))
+    assert label_by_elements(page_blocks(clean)) == [0, 1, 1, 1, 0, 0]
+    assert label_by_elements(page_blocks(advert)) == [0, 1, 1, 0, 1, 0, 0]
+    assert label_by_elements(page_blocks("<main><p>Text.</p>" + comments + "</main>")) == [1, 0]
+    assert label_by_elements(page_blocks("<article><p>Text.</p><article><p>A reply.</p></article></article>")) is None
+    assert label_by_elements(page_blocks("<article><p>Text.</p><div class='sponsored'>Boots.</div></article>")) is None
+    assert fit([clean, advert] * 100).main_text(advert) == "\n\n".join(story)
+
+
 def test_pages_of_the_corpus(spark, data_root):
     base = f"{data_root}/sf0.01"
     want = {}
