@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,9 @@ from precinct.sources.tables import read_table
 SPACE = "▁"
 #: How much likelier pieces are preferred: 0 draws all segmentations alike, large values the best one.
 SHARPNESS = 1.0
-#: A longer word is cut into lattices of about this many characters.
+#: A longer word is cut after this many characters where no piece can span the cut, and its weights are scaled anew as often.
 WORD_CHARS = 64
+WORD = re.compile(" +[^ ]*")
 #: Bytes of text whose words are drawn together; their tables then fit a processor's cache.
 RUN_BYTES = 1 << 18
 #: Factor on the weight of each character of a piece. It is the same for every segmentation of a
@@ -40,7 +42,8 @@ class PieceVocabulary:
 
     A byte-pair model scores a piece by its rank only, so the weight follows Zipf's law:
     the piece of rank ``r`` is taken to be as frequent as ``1 / (r + 3)``. A character without a
-    piece is spelled in bytes and weighs as much as the rarest piece.
+    piece is spelled in bytes and weighs as much as the rarest piece. Pieces of spaces only are scored
+    behind all others so that they merge last; their rank is their place in the file.
     """
 
     def __init__(self, content: bytes, sharpness: float = SHARPNESS):
@@ -53,6 +56,9 @@ class PieceVocabulary:
         self.weights = np.zeros(size)
         self.longest = 1
         beginnings: dict[int, int] = {}
+        #: Characters that are neighbours in some piece.
+        self.pairs: set[str] = set()
+        ranked = 0
         for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -63,9 +69,12 @@ class PieceVocabulary:
                 self.text.append(b"")
             else:
                 self.text.append(piece.replace(SPACE, " ").encode())
-                if SPACE in piece[1:]:
+                ranked += 1
+                if SPACE in piece.lstrip(SPACE):
                     continue  # spans words
-                self.weights[i] = (3 - model.get_score(i)) ** -sharpness * EVEN ** len(piece)
+                rank = -model.get_score(i) if piece.strip(SPACE) else ranked - 1
+                self.weights[i] = (3 + rank) ** -sharpness * EVEN ** len(piece)
+                self.pairs.update(map("".join, itertools.pairwise(piece.replace(SPACE, " "))))
                 self.longest = max(self.longest, len(piece))
                 key = 0
                 for c in piece:
@@ -108,7 +117,8 @@ class _Lattices:
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         place = np.arange(len(codes), dtype=np.int32) - starts[word]
         left = lengths[word] - place
-        matched = np.where((codes == ord(SPACE)) & (place > 0), 0x1FFFFF, codes).astype(np.uint64) + np.uint64(1)  # the text's own mark is no space
+        matched = np.where(codes == ord(SPACE), 0x1FFFFF, codes)  # the text's own mark is no space
+        matched = np.where(codes == ord(" "), ord(SPACE), matched).astype(np.uint64) + np.uint64(1)
 
         at, keys, spelled = np.arange(len(codes), dtype=np.int32), np.zeros(len(codes), np.uint64), np.ones(len(codes), bool)
         found = []
@@ -136,7 +146,15 @@ class _Lattices:
         longest = int(lengths.max(initial=0))
         by_place = np.argsort(place.astype(np.min_scalar_type(longest)), kind="stable").astype(np.int32)
         cuts = np.cumsum([0, *np.bincount(place, minlength=longest)])
-        for a, b in zip(cuts[:-1], cuts[1:]):
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if k and k % WORD_CHARS == 0:
+                # Divide all that ends here or later by the word's total here: no share changes, and long words stay within range.
+                ahead = by_place[cuts[max(k - vocabulary.longest, 0)]:a]
+                ahead = ahead[place[ahead] + n[ahead] >= k]
+                total = reach[source[ahead] - place[ahead] + k]
+                weight[ahead] /= total
+                nodes, one = np.unique(target[ahead], return_index=True)
+                reach[nodes] /= total[one]
             here = by_place[a:b]  # no two of these end at one node
             weight[here] *= reach[source[here]]
             reach[target[here]] += weight[here]
@@ -171,16 +189,16 @@ def _draws(seeds: np.ndarray, step: int) -> np.ndarray:
     return ((z ^ (z >> np.uint64(31))) >> np.uint64(32)).astype(np.uint32)
 
 
-def _words(text: str) -> list[str]:
-    """The text's words, each with the space before it as a mark; very long ones in parts."""
-    words = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
-    return words if max(map(len, words)) <= WORD_CHARS else [p for w in words for p in _parts(w)]
+def _words(text: str, pairs: set[str]) -> list[str]:
+    """The text's words, each with the spaces before it; very long ones in parts that no piece spans."""
+    words = WORD.findall(" " + text)
+    return words if max(map(len, words)) <= WORD_CHARS else [p for w in words for p in _parts(w, pairs)]
 
 
-def _parts(word: str) -> Iterator[str]:
+def _parts(word: str, pairs: set[str]) -> Iterator[str]:
     a, b = 0, WORD_CHARS
     while b < len(word):
-        if word[b] != SPACE:  # a part that began with it would seem to follow a space
+        if word[b - 1:b + 1] not in pairs:
             yield word[a:b]
             a, b = b, b + WORD_CHARS
         else:
@@ -190,7 +208,7 @@ def _parts(word: str) -> Iterator[str]:
 
 def sample_ids(texts: list[str], keys: np.ndarray, vocabulary: PieceVocabulary) -> list[np.ndarray]:
     """One drawn segmentation of each text, as piece ids; equal keys and texts give equal ids."""
-    split = [_words(t) for t in texts]
+    split = [_words(t, vocabulary.pairs) for t in texts]
     starts = np.concatenate([[0], np.cumsum([len(w) for w in split], dtype=np.int64)]).astype(np.int64)
     distinct = list(dict.fromkeys(itertools.chain.from_iterable(split)))
     numbers = dict(zip(distinct, range(len(distinct))))

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,7 +39,8 @@ def test_draws_depend_on_key_and_text_only():
     assert len({tuple(i.tolist()) for i in together[::3]}) > 5
 
 
-def test_frequencies_follow_the_weights():
+@pytest.mark.parametrize("text", ["then", "        a"])
+def test_frequencies_follow_the_weights(text):
     known = vocabulary()
     weights = {known.text[i].decode(errors="replace"): known.weights[i] / EVEN ** len(known.text[i]) for i in np.flatnonzero(known.weights)}
 
@@ -50,13 +52,23 @@ def test_frequencies_follow_the_weights():
                 for tail, w in ways(rest[n:]):
                     yield (rest[:n], *tail), w * weights[rest[:n]]
 
-    every = dict(ways(" then"))
+    every = dict(ways(" " + text))
     total, drawn = sum(every.values()), 40_000
-    seen = Counter(tuple(known.text[i].decode() for i in ids) for ids in sample_ids(["then"] * drawn, np.arange(drawn), vocabulary()))
+    seen = Counter(tuple(known.text[i].decode() for i in ids) for ids in sample_ids([text] * drawn, np.arange(drawn), vocabulary()))
     assert set(seen) <= set(every) and len(seen) > 3
     assert all(abs(seen[k] / drawn - w / total) < 0.012 for k, w in every.items())
 
 
+def test_pieces_span_every_place_of_a_long_word():
+    known, word, drawn = vocabulary(), "the" * 70, 3000
+    ends = np.zeros(len(word) + 2)
+    for ids in sample_ids([word] * drawn, np.arange(drawn), known):
+        ends[np.cumsum([len(known.text[i]) for i in ids])] += 1 / drawn
+    for phase in range(3):
+        shares = ends[30 + phase:180:3]
+        assert shares.max() < 1 and np.ptp(shares) < 0.08
+
+
 def test_documents(documents):
     rows = segment(documents([None, *ODD]), PATH).orderBy("doc_id").collect()
     assert all(r.lossless for r in rows) and len(rows) == len(ODD) + 1 and rows[0].pieces == rows[1].pieces
