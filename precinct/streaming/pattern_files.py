@@ -1,8 +1,9 @@
 """Incremental loading of laundering-pattern files with Structured Streaming.
 
-New files in a landing folder are picked up by a file-source stream. Each landing file
-holds the lines of one whole pattern file (``source_file``, ``line_no``, ``value``), so
-every micro-batch carries whole files and labels never cross a batch. Each batch is
+New files in a landing folder are picked up by a file-source stream. Every micro-batch must
+carry whole pattern files (``source_file``, ``line_no``, ``value``), so that labels never
+cross a batch: either each landing file holds one whole, or all parts of it land before the
+stream starts without ``files_per_batch``, which takes them in one batch. Each batch is
 parsed exactly like the batch job and written to its own folder named by the batch id:
 
 * the stream's checkpoint records which files each batch id covers, so after a stop a
