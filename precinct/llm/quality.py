@@ -9,6 +9,7 @@ of words, which also judges what no labeller had a rule for.
 from __future__ import annotations
 
 import itertools
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,6 +43,12 @@ LABELLERS = {
     "words per sentence": ((3.0, 40.0), (80.0, np.inf)),
 }
 SENTENCE_ENDS = (".", "!", "?", "…")
+#: Closing marks of other scripts and their Latin counterparts.
+LATIN_MARKS = str.maketrans({
+    "。": ".", "．": ".", "।": ".", "۔": ".", "።": ".", "！": "!", "？": "?", "؟": "?", "、": ",", "，": ",", "،": ",", "；": ";", "؛": ";",
+    "：": ":", "」": '"', "』": '"', "）": ")"})
+#: Where scripts without blanks get them: after a mark, and after each two letters inside a run of Chinese or Japanese ones.
+UNSPACED = re.compile("[。．！？、，；：」』）]+(?=[^\\s。．！？、，；：」』）])|[\u3040-\u30ff\u3400-\u9fff]{2}(?=[\u3040-\u30ff\u3400-\u9fff])")
 #: Words below which every labeller abstains.
 LEAST_WORDS = 20
 
@@ -70,7 +77,7 @@ class _Words(dict):
             letters = sum(map(str.isalpha, word))
             marks = len(word) - sum(map(str.isalnum, word))
             bare = word[:-1] if marks == 1 and not word[-1].isalnum() else word.rstrip("".join({c for c in word if not c.isalnum()}))
-            tail = word[len(bare):]
+            tail = word[len(bare):].translate(LATIN_MARKS)
         capitals = 0 if word.islower() else sum(map(str.isupper, word))
         self.facts.extend((letters, capitals, marks, len(tail) > 1 and bare != "", marks == len(word), tail[:1] in SENTENCE_ENDS and bare != ""))
         case = "A" if capitals > 1 and capitals == letters else "a" if letters else "0" if bare else ""
@@ -94,7 +101,7 @@ class _Measured:
 def _measure(texts: list[str], words: _Words) -> _Measured:
     if len(words) > KEPT_WORDS:
         words.forget()
-    split = [t.split() for t in texts]
+    split = [(t if t.isascii() else UNSPACED.sub(r"\g<0> ", t)).split() for t in texts]
     lengths = np.array([len(ws) for ws in split])
     ids = np.fromiter(map(words.__getitem__, itertools.chain.from_iterable(split)), np.int64, lengths.sum())
     facts, shapes = np.array(words.facts, np.float32).reshape(-1, 6), np.array(words.shapes, np.int64)
@@ -170,7 +177,11 @@ def believe(patterns: np.ndarray, share: float, habits: np.ndarray) -> np.ndarra
 
 @dataclass
 class QualityModel:
-    """Weights of hashed word patterns, and what a text without words gets."""
+    """Weights of hashed word patterns, and what a text without words gets.
+
+    Patterns that no text of the sample has weigh what a word of the sample weighs on average,
+    so a text of an unknown kind is judged like most others and not like an empty one.
+    """
 
     weights: np.ndarray
     bias: float
@@ -195,7 +206,9 @@ def fit(texts: list[str], share: float, habits: np.ndarray, pull: float = 0.01)
         p = 1 / (1 + np.exp(-np.clip(rates @ weights, -30, 30)))
         curve = (rates * (p * (1 - p))[:, None]).T @ rates + pull * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, rates.T @ (target - p) - pull * weights)
-    return QualityModel(weights[:-1], float(weights[-1]))
+    patterns, bias = weights[:-1], float(weights[-1])
+    met = np.bincount(measured.patterns, minlength=BUCKETS)
+    return QualityModel(np.where(met > 0, patterns, patterns @ met / max(1, met.sum())), bias)
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
@@ -215,7 +228,11 @@ def learn(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
 
 
 def quality(spark: SparkSession, text: Column, model: QualityModel) -> Column:
-    """The probability that a text is good; a null text counts as empty."""
+    """The probability that a text is good.
+
+    A null text counts as empty. An empty text has only the model's bias to go by, which is below
+    one half on most corpora, so filters drop it. Equal texts score alike, repeated or not.
+    """
     shared = spark.sparkContext.broadcast(model)
     kept = _Words()
 

@@ -36,3 +36,19 @@ def test_odd_texts_and_empty_tables(spark, documents, data_root):
     assert all(0 <= r.q <= 1 for r in rows) and rows[0].q == rows[1].q and rows[6].q > 0.5 > rows[7].q
     empty = learn(documents([]))
     assert documents(["a"]).select(quality(spark, F.col("text"), empty)).first()[0] == 0.5
+
+
+def test_clean_texts_of_scripts_that_the_sample_lacks_are_kept(spark, documents, data_root):
+    model = learn(read_table(spark, f"{data_root}/sf0.1", "documents"))
+    texts = ["今天天气很好，我们一起去公园散步。孩子们在湖边喂鸭子，老人们坐在树下聊天。晚上我们回家做饭，大家都很高兴。", "春天来了。",
+             "昨日は友だちと海へ行きました。風が強くて、波が高かったです。夕方には電車で家に帰り、ゆっくり休みました。",
+             "هذا اليوم جميل، وذهبنا إلى الحديقة معا. هل تحب القراءة؟ نعم، أحبها كثيرا.", "आज मौसम अच्छा है। हम बगीचे में घूमने गए। बच्चे खेल रहे थे।"]
+    rows = documents(texts).select("doc_id", quality(spark, F.col("text"), model).alias("q")).orderBy("doc_id").collect()
+    assert all(r.q > 0.5 for r in rows), rows
+
+
+def test_repeated_rows_and_columns_of_other_names(spark, documents):
+    docs = documents([(1, "A calm sentence about the sea, told once. " * 3), (1, "A calm sentence about the sea, told once. " * 3), (2, "&&& ### " * 80)])
+    docs = docs.withColumns({"votes": F.lit("x"), "score": F.lit(1), "count": F.lit(2)})
+    rows = docs.select("doc_id", quality(spark, F.col("text"), learn(docs)).alias("q")).collect()
+    assert len(rows) == 3 and len({r.q for r in rows if r.doc_id == 1}) == 1
