@@ -8,9 +8,10 @@ looks, and the best labelling of the page (Viterbi) keeps the article's blocks.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 
 import numpy as np
@@ -52,19 +53,32 @@ BLANKS = re.compile(r"\s+")
 
 @dataclass
 class Block:
-    """A leaf block: its text, the names of the elements around it, how much of it is links, and which element holds it."""
+    """A leaf block: its text, the names of the elements around it, how much of it is links, and which element holds it.
+
+    ``leaf`` is the innermost of those elements.
+    """
 
     text: str
     around: tuple[str, ...]
     linked: int
     holder: int = 0
+    leaf: str = ""
 
 
 class _Blocks(HTMLParser):
-    def __init__(self):
+    """The blocks of one page, in time proportional to its length however deep its elements lie.
+
+    If ``known`` names are given, ``around`` has only those, each once.
+    """
+
+    def __init__(self, known: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], int]] = []
+        self.open: list[str] = []
+        #: Where in ``open`` each tag stands, and the number, tag and names of the open elements that are no part of a line.
+        self.at: dict[str, list[int]] = defaultdict(list)
+        self.boxes: list[tuple[int, str, tuple[str, ...]]] = []
         self.text: list[str] = []
         self.linked = self.unread = self.links = self.opened = 0
 
@@ -79,13 +93,18 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        names = [tag]
+        self.opened += 1
+        self.at[tag].append(len(self.open))
+        self.open.append(tag)
         if tag not in INLINE:
+            names = [tag]
             for key, value in attrs:
                 if key in ("class", "id", "role") and value:
                     names.extend("." + p.lower() for p in NAME_PART.findall(value))
-        self.opened += 1
-        self.open.append((tag, tuple(names), self.opened))
+            around = self.boxes[-1][2] if self.boxes else ()
+            if self.known is not None:
+                names = [n for n in dict.fromkeys(names) if n in self.known and n not in around]
+            self.boxes.append((self.opened, tag, (*around, *names) if names else around))
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
@@ -101,15 +120,19 @@ class _Blocks(HTMLParser):
 
     def end(self, tags: set[str], beyond: set[str]) -> None:
         """End the innermost open element of ``tags`` and all inside it, unless one of ``beyond`` is inside."""
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in tags:
-                for tag, _, _ in self.open[k:]:
-                    self.unread -= tag in UNREAD
-                    self.links -= tag == "a"
-                del self.open[k:]
-                return
-            if self.open[k][0] in beyond:
-                return
+        def innermost(tags: set[str]) -> int:
+            return max((self.at[t][-1] for t in tags if self.at[t]), default=-1)
+
+        found = innermost(tags)
+        if found <= innermost(beyond):
+            return
+        while len(self.open) > found:
+            tag = self.open.pop()
+            self.at[tag].pop()
+            self.unread -= tag in UNREAD
+            self.links -= tag == "a"
+            if tag not in INLINE:
+                self.boxes.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.unread:
@@ -121,16 +144,15 @@ class _Blocks(HTMLParser):
         if self.text:
             text = BLANKS.sub(" ", "".join(self.text)).strip()
             if text:
-                boxes = [(names, number) for tag, names, number in self.open if tag not in INLINE]
-                around = tuple(n for names, _ in boxes for n in names)
-                self.blocks.append(Block(text, around, self.linked, boxes[-2][1] if len(boxes) > 1 else 0))
+                _, leaf, around = self.boxes[-1] if self.boxes else (0, "", ())
+                self.blocks.append(Block(text, around, self.linked, self.boxes[-2][0] if len(self.boxes) > 1 else 0, leaf))
             self.text.clear()
         self.linked = 0
 
 
-def page_blocks(html: str) -> list[Block]:
+def page_blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
     """The leaf blocks of a page in order, character references decoded and blanks made single."""
-    parser = _Blocks()
+    parser = _Blocks(known)
     parser.feed(html)
     parser.finish()
     return parser.blocks
@@ -143,7 +165,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     for k, b in enumerate(blocks):
         words = b.text.count(" ") + 1
         last = b.text[-1]
-        out.append(["bias", *("in " + n for n in set(b.around)), "leaf " + next((n for n in reversed(b.around) if n[0] != "."), ""),
+        out.append(["bias", *("in " + n for n in set(b.around)), "leaf " + b.leaf,
                     f"words {min(words.bit_length(), 7)}", f"linked {4 * b.linked // max(1, len(b.text))}",
                     "ends sentence" if last in ".!?…:\"”»" else "ends open", "commas" if b.text.count(",") > 1 else "no commas",
                     "first" if k == 0 else "last" if k == len(blocks) - 1 else "inner",
@@ -158,9 +180,14 @@ class PageModel:
     weights: dict[str, float]
     chain: Chain
 
+    @cached_property
+    def names(self) -> frozenset[str]:
+        """The element names that say something about a block inside."""
+        return frozenset(f.removeprefix("in ") for f in self.weights if f.startswith("in ")) | {"h1"}
+
     def main_text(self, html: str) -> str:
         """The article's blocks joined by blank lines; empty if there are none."""
-        blocks = page_blocks(html)
+        blocks = page_blocks(html, self.names)
         get = self.weights.get
         labels = best_labels([sum(get(f, 0.0) for f in fs) for fs in block_features(blocks)], self.chain)
         return "\n\n".join(b.text for b, y in zip(blocks, labels) if y)
@@ -191,7 +218,7 @@ def fit(pages: Iterable[str]) -> PageModel:
     for html in labelled_layouts():
         blocks = page_blocks(html)
         labels = [int(b.text.startswith(MAIN_MARK)) for b in blocks]
-        labelled.append(([Block(b.text.removeprefix(MAIN_MARK).strip() or ".", b.around, b.linked, b.holder) for b in blocks], labels))
+        labelled.append(([Block(b.text.removeprefix(MAIN_MARK).strip() or ".", b.around, b.linked, b.holder, b.leaf) for b in blocks], labels))
     for html in pages:
         blocks = page_blocks(html)
         if blocks and (labels := label_by_elements(blocks)) is not None:

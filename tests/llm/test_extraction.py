@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,13 @@ def test_odd_pages(spark, model):
     rows = table.select("page_id", main_text(spark, F.col("html"), model).alias("found")).orderBy("page_id").collect()
     assert rows[0].found == rows[1].found == "" and len(rows[5].found) == 550_004
     assert learn(table.limit(0)).main_text("") == ""
+
+
+def test_deep_pages_take_time_in_proportion_to_their_length():
+    model = fit([])
+    article = "<article><h1>Title</h1><p>A first sentence, and a second one. It ends here.</p></article>"
+    for piece in ("<div>", '<div class="a{}">', "<p><table>", "<li><b>"):
+        started = time.monotonic()
+        text = model.main_text("<html><body>" + article + "".join(piece.format(k) + "x" for k in range(100_000)))
+        assert "A first sentence, and a second one. It ends here." in text
+        assert time.monotonic() - started < 60
