@@ -14,7 +14,7 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.llm.batches import byte_runs
@@ -27,7 +27,7 @@ MAX_BITS = 3
 HASH_SEED = 42
 #: Blocks of bits beyond the maximum distance: more make candidates rarer and keys more.
 SPARE_BLOCKS = 3
-#: Fingerprints of one key compared by one task; larger groups are dealt out in pairs of parts.
+#: Fingerprints of one key compared by one task, on average; larger groups are dealt out in pairs of parts.
 PART_ROWS = 4096
 TEXT_RUN = 1 << 20
 
@@ -125,10 +125,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     masks = np.array([sum(c) for c in combinations(blocks, SPARE_BLOCKS)], np.uint64).view(np.int64).tolist()
     keys = prints.select("fingerprint", F.explode(F.array(*(
         F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(F.lit(m))) for k, m in enumerate(masks)))).alias("key"))
-    alike = Window.partitionBy("key")
-    keys = keys.withColumns({"n": F.count(F.lit(1)).over(alike), "k": F.row_number().over(alike.orderBy("fingerprint"))}).where("n > 1")
+    # Keys are counted before their fingerprints meet, so one that many share is dealt out from the start.
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     parts = F.expr(f"(n + {PART_ROWS - 1}) div {PART_ROWS}")
-    keys = keys.select("key", "fingerprint", (F.col("k") % parts).alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    keys = keys.join(shared, "key").select("key", "fingerprint", F.pmod(F.xxhash64("fingerprint", F.lit(HASH_SEED)), parts).alias("part"),
+                                           F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
     groups = keys.select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("group"), "fingerprint")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
