@@ -7,10 +7,13 @@ every executor of a real cluster always writes to shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,6 +51,9 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+LOADS = "number long, folder string, load_key string, source string"
+
+
 def _table_location(spark: SparkSession, table: str) -> tuple[str, str]:
     database, _, name = table.rpartition(".")
     database = database or spark.catalog.currentDatabase()
@@ -56,44 +62,98 @@ def _table_location(spark: SparkSession, table: str) -> tuple[str, str]:
     return f"`{database}`.`{name}`", f"{root}/{name}"
 
 
-def _register(spark: SparkSession, qualified: str, location: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
+def table_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The loads of ``table``: ``number``, the ``folder`` with its rows, ``load_key`` of an append, ``source``.
+
+    A load is in force once it is listed here. The last one without a key names the rows that
+    the table shows; those with a key were appended to them.
+    """
+    try:
+        return spark.read.schema(LOADS).parquet(f"{_table_location(spark, table)[1]}/loads")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LOADS)
+
+
+def _current(spark: SparkSession, table: str) -> Row | None:
+    return table_loads(spark, table).where("load_key is null").orderBy(F.desc("number"), "folder").first()
+
+
+def _record(spark: SparkSession, table: str, *load: int | str | None) -> None:
+    spark.createDataFrame([load], LOADS).coalesce(1).write.mode("append").parquet(f"{_table_location(spark, table)[1]}/loads")
+
+
+def _show(spark: SparkSession, table: str, folder: str) -> None:
+    """Let the catalog entry of ``table`` show the rows in ``folder``."""
+    qualified, _ = _table_location(spark, table)
+    create = f"CREATE TABLE {qualified} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{folder}'"
+    if not spark.catalog.tableExists(table):
+        spark.sql(create)
+    elif spark.table(table).schema == spark.read.option("recursiveFileLookup", True).parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{folder}'")
+    else:
+        # The entry is external: no files go with it.
+        spark.sql(f"DROP TABLE {qualified}")
+        spark.sql(create)
     spark.sql(f"REFRESH TABLE {qualified}")
 
 
-def append_table(df: DataFrame, table: str, sort_first_column: bool = True) -> None:
-    """Create the database and table if missing, then append the rows.
+def replace_table(df: DataFrame, table: str, source: str = "") -> None:
+    """Replace a table's contents with ``df``; running it twice leaves the same table.
 
-    The table's files live at its database location and the catalog entry points at
-    them, so a new session (or a catalog that forgot the table) picks up the rows
-    appended before. Rows are sorted within each written file by the first column, the
-    table's sort key, so Parquet min/max statistics can skip files on that column.
+    The rows go to a new folder first, then the load is recorded and the catalog turns to it.
+    A load that dies on the way leaves the rows of the one before, and so do readers that
+    started earlier. ``source`` names what the rows came from. Earlier loads stay on disk for
+    :func:`restore_table`.
     """
     spark = df.sparkSession
-    qualified, location = _table_location(spark, table)
-    out = df.sortWithinPartitions(df.columns[0]) if sort_first_column else df
-    out.write.mode("append").parquet(location)
-    _register(spark, qualified, location)
+    folder = f"{_table_location(spark, table)[1]}/rows/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    last = table_loads(spark, table).agg(F.max("number")).first()[0]
+    _record(spark, table, (last or 0) + 1, folder, None, source)
+    _show(spark, table, folder)
 
 
-SOURCE_PROPERTY = "precinct.source"
+def restore_table(spark: SparkSession, table: str, number: int) -> None:
+    """Show the rows of an earlier load again, with what was appended to them."""
+    load = table_loads(spark, table).where((F.col("number") == number) & F.col("load_key").isNull()).first()
+    if load is None:
+        raise ValueError(f"{table} has no load {number}")
+    last = table_loads(spark, table).agg(F.max("number")).first()[0]
+    _record(spark, table, last + 1, load["folder"], None, load["source"])
+    _show(spark, table, load["folder"])
 
 
-def replace_table(df: DataFrame, table: str, source: str = "") -> None:
-    """Replace a table's contents with ``df``; running it twice leaves the same table.
+def append_table(df: DataFrame, table: str, load_key: str | None = None) -> bool:
+    """Append the rows of ``df``, creating database and table if missing; false if ``load_key`` was appended before.
 
-    The catalog keeps ``source``, the folder that the rows came from.
+    A job that may be repeated gives its rows a key, such as the day they are for; rows of a
+    key are added once. Rows are sorted within each file by the first column, so that readers
+    can skip files on it. Catalogs that forgot the table find its earlier rows again.
     """
     spark = df.sparkSession
-    qualified, location = _table_location(spark, table)
-    df.write.mode("overwrite").parquet(location)
-    _register(spark, qualified, location)
-    spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source.replace(chr(39), chr(92) + chr(39))}')")
+    current = _current(spark, table)
+    if current is None:
+        replace_table(df.limit(0), table)
+        current = _current(spark, table)
+    folder, rows = current["folder"], df.sortWithinPartitions(df.columns[0])
+    if load_key is None:
+        rows.write.mode("append").parquet(folder)
+    else:
+        same = (F.col("folder") == folder) & (F.col("load_key") == load_key)
+        if not table_loads(spark, table).where(same).isEmpty():
+            return False
+        # Only an attempt at this same load that died finds the folder; its rows are replaced.
+        rows.write.mode("overwrite").parquet(f"{folder}/load-{hashlib.sha256(load_key.encode()).hexdigest()}")
+        _record(spark, table, current["number"], folder, load_key, "")
+    _show(spark, table, folder)
+    return True
 
 
 def loaded_from(spark: SparkSession, table: str) -> str | None:
-    """The folder that :func:`replace_table` last loaded ``table`` from; None if the catalog has no such table."""
-    if not spark.catalog.tableExists(table):
-        return None
-    shown = spark.sql(f"SHOW TBLPROPERTIES {table}").where(f"key = '{SOURCE_PROPERTY}'").first()
-    return shown["value"] if shown else ""
+    """What :func:`replace_table` last loaded ``table`` from, with the catalog showing that load; None if it was never loaded."""
+    current = _current(spark, table)
+    if current is not None:
+        _show(spark, table, current["folder"])
+    return current and current["source"]
