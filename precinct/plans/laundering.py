@@ -53,22 +53,29 @@ def pattern_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_table(spark, base_dir, "pattern_lines").select("source_file", "line_no", "value")
 
 
-def label_blocks(lines: DataFrame) -> DataFrame:
-    """Transactions labelled with the last BEGIN header of their file (END does not clear it).
+def with_headers(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``header``, whose ``label`` is that of the last BEGIN line so far; null before a file's first one.
 
-    The label is the text after the header's first ``" - "`` up to the next one, kept
-    verbatim; lines before a file's first header get null.
+    The label is the text after the header's first ``" - "`` up to the next one, kept verbatim.
     """
     v = F.col("value")
-    is_begin = v.contains(BEGIN_MARK)
-    setter = F.when(is_begin, F.struct(F.get(F.split(v, " - ", -1), 1).alias("label")))
-    marked = lines.withColumn("_set", setter)
-    filled = ordered.forward_fill(marked, ["source_file"], "line_no", "_set", "_state")
-    kept = filled.where(~v.contains(BEGIN_MARK) & ~v.contains(END_MARK))
-    fields = kept.select(*split_fields(v, F.col("_state.label")))
+    setter = F.when(v.contains(BEGIN_MARK), F.struct(F.get(F.split(v, " - ", -1), 1).alias("label")))
+    return ordered.forward_fill(lines.withColumn("_set", setter), ["source_file"], "line_no", "_set", "header").drop("_set")
+
+
+def labelled_transactions(lines: DataFrame) -> DataFrame:
+    """The transactions among lines that have a ``header``, with its label."""
+    v = F.col("value")
+    kept = lines.where(~v.contains(BEGIN_MARK) & ~v.contains(END_MARK))
+    fields = kept.select(*split_fields(v, F.col("header.label")))
     return fields.where(F.col("Timestamp").rlike("^" + TIMESTAMP_SHAPE))
 
 
+def label_blocks(lines: DataFrame) -> DataFrame:
+    """Transactions labelled with the last BEGIN header of their file (END does not clear it)."""
+    return labelled_transactions(with_headers(lines))
+
+
 def label_blocks_strict(lines: DataFrame) -> DataFrame:
     """Only lines inside BEGIN/END blocks, stripped, become labelled transactions."""
     s = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
