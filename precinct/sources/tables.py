@@ -74,34 +74,6 @@ def scan_text_lines(spark: SparkSession, path: str, any_line_end: bool = False,
     )
 
 
-def scan_geojson(spark: SparkSession, path: str, properties: T.StructType | str) -> DataFrame:
-    """GeoJSON FeatureCollection files to one row per feature.
-
-    ``properties`` declares the property fields to keep; coordinates are read as JSON
-    text and parsed per geometry type into the ``geom`` column.
-    """
-    props = properties if isinstance(properties, T.StructType) else T._parse_datatype_string(properties)
-    schema = T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("features", T.ArrayType(T.StructType([
-            T.StructField("type", T.StringType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("properties", props),
-            T.StructField("geometry", T.StructType([
-                T.StructField("type", T.StringType()),
-                T.StructField("coordinates", T.StringType()),
-            ])),
-        ]))),
-    ])
-    fc = spark.read.schema(schema).option("multiLine", True).json(path)
-    feats = fc.select(F.explode("features").alias("f"))
-    return feats.select(
-        F.col("f.id").alias("feature_id"),
-        "f.properties.*",
-        G.geojson_to_geometry(F.col("f.geometry.type"), F.col("f.geometry.coordinates")).alias("geom"),
-    )
-
-
 def nyc_districts(spark: SparkSession, base_dir: str) -> DataFrame:
     """NYC community districts: ``id``, ``OBJECTID``, ``District`` (BoroCD), ``geom``."""
     d = read_table(spark, base_dir, "nyc_districts")
