@@ -75,18 +75,18 @@ def district_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_weights(rows: DataFrame, first: int, last: int, pull: float = 20.0) -> dict[int, np.ndarray]:
     """For each month from ``first`` to ``last``, weights of ``HISTORY`` that fitted the months before it best.
 
-    Least squares over all earlier district-months with a year behind them, pulled towards the plain mean of twelve
+    Least squares over all earlier months of districts that had complaints a year before, pulled towards the plain mean of twelve
     months, which is also what a month without any before it gets. Districts weigh alike: each
     row is divided by the root of its expected count. Only sums per month leave the executors.
     """
     scale = F.sqrt(F.col("complaints_mean_12") + 1)
     columns = [*HISTORY, "complaints"]
     cells = [F.sum(F.col(a) * F.col(b) / scale / scale).alias(f"{a}*{b}") for a in HISTORY for b in columns]
-    sums = {r["month"]: np.array(r[1:], float).reshape(len(HISTORY), len(columns)) for r in rows.groupBy("month").agg(*cells).collect()}
+    sums = {r["month"]: np.array(r[1:], float).reshape(len(HISTORY), len(columns)) for r in rows.where("complaints_prev_year > 0").groupBy("month").agg(*cells).collect()}
     prior = np.array([float(c == "complaints_mean_12") for c in HISTORY])
     weights = {}
     for month in range(first, last + 1):
-        total = sum((s for m, s in sums.items() if min(sums) + 12 <= m < month), np.zeros((len(HISTORY), len(columns))))
+        total = sum((s for m, s in sums.items() if m < month), np.zeros((len(HISTORY), len(columns))))
         weights[month] = np.linalg.solve(total[:, :-1] + pull * np.eye(len(HISTORY)), total[:, -1] + pull * prior)
     return weights
 
