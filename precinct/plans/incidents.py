@@ -25,10 +25,8 @@ _GRIDS: dict = {}
 
 
 def _cached_grid(spark: SparkSession, table: str, base_dir: str, build: Callable[[], S.ZoneGrid]) -> S.ZoneGrid:
-    """Zone grids are reused within a session until the files of their zone table change."""
-    files = T.read_table(spark, base_dir, table).agg(
-        F.max("_metadata.file_modification_time"), F.sum("_metadata.file_size"), F.count(F.lit(1))).first()
-    k = (id(spark), spark.sparkContext.applicationId, table, base_dir, *files)
+    """Zone grids are reused within a session until their zone table lies in other files."""
+    k = (id(spark), spark.sparkContext.applicationId, table, base_dir, *sorted(T.read_table(spark, base_dir, table).inputFiles()))
     if k not in _GRIDS:
         _GRIDS[k] = build()
     return _GRIDS[k]

@@ -20,9 +20,13 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0"}
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:

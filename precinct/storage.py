@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -46,6 +47,37 @@ def write_checkpoint(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def file_versions(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of the files at ``paths``; it changes when any of them does."""
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((sorted(paths), *map(str, found))).encode()).hexdigest()
+
+
+def derived_table(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``build`` makes of the files at ``inputs``, made once for each version of them.
+
+    It lies under the checkpoint root, so later jobs and sessions with the same root read it
+    back. ``name`` stands for what is computed: give a changed computation a new one.
+    """
+    index = f"{checkpoint_root(spark)}/precinct/derived/{name}"
+    version = file_versions(spark, inputs)
+    try:
+        known = spark.read.schema("version string, folder string").parquet(index).where(F.col("version") == version).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    if known is None:
+        folder = output_path(spark, name)
+        build().write.parquet(folder)
+        # Listed only once it is whole, so a build that died is never read.
+        known = spark.createDataFrame([(version, folder)], "version string, folder string")
+        known.coalesce(1).write.mode("append").parquet(index)
+        known = known.first()
+    return spark.read.parquet(known["folder"])
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     """Create the catalog database if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -3,7 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from precinct.storage import append_table, loaded_from, replace_table, restore_table, table_loads, write_checkpoint
+from precinct.storage import append_table, derived_table, loaded_from, replace_table, restore_table, table_loads, write_checkpoint
 
 
 def test_append_survives_a_forgotten_catalog_entry(spark):
@@ -63,6 +63,22 @@ def test_rows_of_a_load_key_are_added_once(spark):
     assert append_table(day, table, load_key="2024-05-01") and spark.table(table).count() == 4
 
 
+def test_a_derived_table_is_built_once_for_each_version_of_its_inputs(spark, tmp_path):
+    source, built = str(tmp_path / "numbers.parquet"), []
+
+    def total():
+        built.append(1)
+        return spark.read.parquet(source).agg(F.sum("id").alias("total"))
+
+    def read():
+        return derived_table(spark, f"totals_{tmp_path.name}", [source], total).first()["total"]
+
+    spark.range(5).write.parquet(source)
+    assert (read(), read(), len(built)) == (10, 10, 1)
+    spark.range(5, 7).write.mode("append").parquet(source)
+    assert (read(), read(), len(built)) == (21, 21, 2)
+
+
 def test_checkpoint_round_trip(spark):
     df = spark.range(10).withColumnRenamed("id", "x")
     assert sorted(r.x for r in write_checkpoint(df, "unit").collect()) == list(range(10))
