@@ -2,9 +2,11 @@
 
 Texts are cut into words by the vocabulary's split pattern and dealt into blocks. A block
 lists its distinct words once and every text as the places of its words in that list, so
-the commonest word of the corpus is one row a block however often it occurs. The lists are
-shuffled by word, each distinct word is merged once, its ids are joined back, and the block
-puts its texts together again by place. Decoding looks ids up in the table of token bytes.
+the commonest word of the corpus counts once a block however often it occurs. Words are
+shuffled to the bucket of their hash, where each distinct one is merged once; its ids go
+back to the blocks, which put their texts together again by place. Texts stay where their
+block was written; only words and ids travel. Decoding looks ids up in the table of token
+bytes.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import json
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +29,14 @@ from pyspark.sql import functions as F
 
 from precinct.llm.batches import byte_runs
 from precinct.sources.tables import read_table
-from precinct.storage import write_checkpoint
+from precinct.storage import output_path
 
 #: How the vocabulary's texts are split into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
+#: Bytes of text whose words make up one bucket, on average.
+BUCKET_BYTES = 12 << 20
 
 
 class _Places(dict):
@@ -40,8 +47,13 @@ class _Places(dict):
         return place
 
 
-def _place_type(words: int) -> str:
-    return "<u2" if words <= 1 << 16 else "<u4"
+def _planes(numbers: np.ndarray) -> bytes:
+    """``numbers`` as 32-bit numbers, the lowest bytes of all first: the others are mostly zero and take little room."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def spread(flat: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -51,9 +63,8 @@ def spread(flat: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray
     return flat[np.repeat(ends[places] - before, lengths) + np.arange(lengths.sum())]
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """``block, doc_id, places`` for every text and ``block, words`` for every block."""
-    listed = pa.list_(pa.string())
+def _blocks(docs: DataFrame, buckets: int, block_bytes: int) -> DataFrame:
+    """``block, doc_id, places`` for every text; ``block, bucket, places, words`` for the words of a block in each bucket."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -62,19 +73,24 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         block, held, size, words = TaskContext.get().partitionId() << 33, [], 0, _Places()
 
         def closed() -> Iterator[pa.RecordBatch]:
-            kind = _place_type(len(words))
             ids = pa.concat_arrays([i for i, _ in held])
-            places = pa.array([p.astype(kind).tobytes() for _, ps in held for p in ps], pa.binary())
-            for part in (pa.table({"block": pa.repeat(block, len(ids)), "doc_id": ids, "places": places, "words": pa.nulls(len(ids), listed)}),
-                         pa.table({"block": [block], "doc_id": pa.nulls(1, ids.type), "places": pa.nulls(1, pa.binary()),
-                                   "words": pa.array([list(words)], listed)})):
-                yield from part.to_batches()
+            places = pa.array([p for _, ps in held for p in ps], pa.binary())
+            yield from pa.table({"block": pa.repeat(block, len(ids)), "bucket": pa.nulls(len(ids), pa.int64()), "doc_id": ids, "places": places,
+                                 "words": pa.nulls(len(ids), pa.binary())}).to_batches()
+            bucket = np.fromiter((crc32(w.encode()) % buckets for w in words), np.int64, len(words))
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            lists, names = np.split(order, starts[1:]) if len(found) else [], list(words)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.repeat(block, len(found)), "bucket": found, "doc_id": pa.nulls(len(found), ids.type),
+                "places": pa.array([compress(_planes(l), 1) for l in lists], pa.binary()),
+                "words": pa.array([compress(json.dumps([names[k] for k in l.tolist()]).encode(), 1) for l in lists], pa.binary())})
 
         for b in batches:
-            for start, n in byte_runs(b.column("text"), block_bytes):
+            for start, n in byte_runs(b.column("text"), min(block_bytes, 1 << 20)):
                 run = b.slice(start, n)
-                found = [split(t or "") for t in run.column("text").to_pylist()]
-                held.append((run.column("doc_id"), [np.fromiter(map(words.__getitem__, ws), np.uint32, len(ws)) for ws in found]))
+                found = (split(t or "") for t in run.column("text").to_pylist())
+                held.append((run.column("doc_id"), [_planes(np.fromiter(map(words.__getitem__, ws), np.uint32, len(ws))) for ws in found]))
                 size += run.column("text").nbytes
                 if size >= block_bytes:
                     yield from closed()
@@ -84,7 +100,18 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
             yield from closed()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(number, f"block long, doc_id {kind}, places binary, words array<string>")
+    return docs.select("doc_id", "text").mapInArrow(number, f"block long, bucket long, doc_id {kind}, places binary, words binary")
+
+
+def _stored_by_block(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` written so that what is grouped by ``block`` later need not move again."""
+    spark, name = rows.sparkSession, f"word_blocks_{uuid.uuid4().hex}"
+    parts = max(parts, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (rows.write.bucketBy(parts, "block").options(compression="zstd", path=output_path(spark, "word_blocks")).format("parquet").saveAsTable(name))
+    stored = spark.table(name)
+    # The catalog forgets the name; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 @functools.lru_cache(maxsize=2)
@@ -99,7 +126,7 @@ def _ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-def encode(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``doc_id, ids`` for every row of ``docs``: its text's ids as little-endian unsigned 32-bit numbers.
 
     A null text counts as empty and gives no ids; repeated rows and repeated or null ids of
@@ -107,27 +134,31 @@ def encode(docs: DataFrame, ranks_path: str, block_bytes: int = BLOCK_BYTES) ->
     are ordinary text.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-
-    @F.arrow_udf("binary")
-    def merged(words: pa.Array) -> pa.Array:
-        merge = _merger(vocabulary.value)
-        return pa.array((np.asarray(merge(w), "<u4").tobytes() for w in words.to_pylist()), pa.binary())
-
-    blocks = write_checkpoint(_blocks(docs, block_bytes), "word_blocks")
-    words = blocks.where("words is not null").select("block", F.posexplode("words").alias("place", "word"))
-    known = words.select("word").distinct().withColumn("ids", merged("word"))
-    listed = words.join(known, "word").select("block", "place", "ids")
+    buckets = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // bucket_bytes)
+
+    def merged(lists: pa.Table) -> pa.Table:
+        words, merge = _Places(), _merger(vocabulary.value)
+        rows = [np.array([words[w] for w in json.loads(decompress(l))]) for l in lists.column("words").to_pylist()]
+        ids = [np.asarray(merge(w), "<u4") for w in words]
+        lengths, flat = np.array([*map(len, ids)]), np.concatenate(ids)
+        ends = np.cumsum([0, *lengths])
+        return pa.table({"block": lists.column("block"), "places": lists.column("places"),
+                         "lengths": pa.array([compress(_planes(lengths[r]), 1) for r in rows], pa.binary()),
+                         "ids": pa.array([compress(_planes(spread(flat, ends, r)), 1) for r in rows], pa.binary())})
+
+    blocks = _stored_by_block(_blocks(docs, buckets, block_bytes), buckets)
+    lists = blocks.where("bucket is not null").select("block", "bucket", "places", "words")
+    listed = lists.groupBy("bucket").applyInArrow(merged, "block long, places binary, lengths binary, ids binary")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        found = words.take(np.argsort(words.column("place").to_numpy())).column("ids").to_pylist()
-        ends = np.cumsum([0, *(len(i) // 4 for i in found)])
-        flat, width = np.frombuffer(b"".join(found), "<u4"), _place_type(len(found))
-        ids = (spread(flat, ends, np.frombuffer(p, width).astype(np.int64)).tobytes() for p in texts.column("places").to_pylist())
+    def assemble(texts: pa.Table, lists: pa.Table) -> pa.Table:
+        places, lengths, flat = (np.concatenate([np.zeros(0, np.int64), *(_numbers(decompress(l)) for l in lists.column(c).to_pylist())]) for c in ("places", "lengths", "ids"))
+        at, ends, flat = np.argsort(places), np.cumsum([0, *lengths]), flat.astype("<u4")
+        ids = (spread(flat, ends, at[_numbers(p)]).tobytes() for p in texts.column("places").to_pylist())
         return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(ids, pa.binary())})
 
-    texts = blocks.where("words is null").select(F.col("block").alias("own_block"), "doc_id", "places")
-    return texts.groupBy("own_block").cogroup(listed.groupBy("block")).applyInArrow(assemble, f"doc_id {kind}, ids binary")
+    texts = blocks.where("bucket is null").select("block", "doc_id", "places")
+    return texts.groupBy("block").cogroup(listed.groupBy("block")).applyInArrow(assemble, f"doc_id {kind}, ids binary")
 
 
 def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:

@@ -30,19 +30,19 @@ def library(ranks_path):
     return tiktoken.Encoding("library", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(Path(ranks_path).read_bytes()), special_tokens={})
 
 
-@pytest.mark.parametrize("block_bytes", [1, 300, 8 << 20])
-def test_ids_equal_the_library_and_decode_to_the_text(spark, documents, ranks_path, library, block_bytes):
+@pytest.mark.parametrize("block_bytes, bucket_bytes", [(1, 20_000), (300, 1000), (8 << 20, 16 << 20)])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, documents, ranks_path, library, block_bytes, bucket_bytes):
     rng = random.Random(7)
     texts = ODD + ["".join(rng.choice(["word", "Zeit", "It's", " ", " ", "\n", "7", "é", "."]) for _ in range(rng.randrange(80))) for _ in range(200)]
     docs = documents(texts).repartition(3).withColumn("words", F.lit(1)).withColumn("block", F.lit(1))
-    rows = encode(docs, ranks_path, block_bytes).withColumn("back", decode(spark, F.col("ids"), ranks_path)).collect()
+    rows = encode(docs, ranks_path, block_bytes, bucket_bytes).withColumn("back", decode(spark, F.col("ids"), ranks_path)).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.back) == (texts[r.doc_id] or "").encode()
 
 
-def test_a_block_of_more_words_than_two_bytes_number(documents, ranks_path, library):
+def test_a_block_of_many_words(documents, ranks_path, library):
     text = " ".join(f"{k:x}q" for k in range(70_000))
     (row,) = encode(documents([text]), ranks_path).collect()
     assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
