@@ -273,3 +273,44 @@ def test_huge_shapes_leave_the_others_alone(spark):
     zones = S.zone_grid(shapes.where("id < 50"), "g", ["id"])
     world = shapes.where("id = 9999").withColumnRenamed("id", "s")
     assert S.join_shapes_to_zones(world, "g", zones, ["id"]).count() == 50
+
+
+def _ring_text(points):
+    return ", ".join(f"{x} {y}" for x, y in [*points, points[0]])
+
+
+def test_huge_zones_leave_the_cells_of_others_alone(spark, monkeypatch):
+    # Made-up boxes in a city, one the size of the world and one the size of a country.
+    boxes = [(i * 60 + j, i / 60, j / 60, 0.016) for i in range(60) for j in range(60)] + [(9998, -20.0, -20.0, 30.0), (9999, -180.0, -90.0, 360.0)]
+    wkt = [(k, f"POLYGON (({_ring_text([(x, y), (x + w, y), (x + w, y + w), (x, y + w)])}))") for k, x, y, w in boxes]
+    zones = spark.createDataFrame(wkt, "id int, w string").select("id", G.wkt_to_geometry(F.col("w")).alias("g"))
+    grid = S.zone_grid(zones, "g", ["id"])
+    assert grid.point_cells().groupBy("_level", "_cx", "_cy").count().agg(F.max("count")).first()[0] <= 4
+    rng = random.Random(4)
+    points = [(k, rng.uniform(0, 1), rng.uniform(0, 1)) for k in range(300)] + [(300, 5.0, 5.0), (301, 100.0, 80.0)]
+    table = spark.createDataFrame(points, "p int, x double, y double")
+    want = {(p, k) for p, px, py in points for k, x, y, w in boxes if x <= px <= x + w and y <= py <= y + w}
+    lines = spark.createDataFrame([(1, "LINESTRING (0.001 0.002, 0.9 0.002)"), (2, "POINT (0.5001 0.5001)"), (3, "LINESTRING (40 40, 41 40)")],
+                                  "s int, w string").select("s", G.wkt_to_geometry(F.col("w")).alias("g"))
+    across = {(1, k) for k, x, y, w in boxes if y <= 0.002 <= y + w and x <= 0.9 and x + w >= 0.001}
+    met = across | {(2, k) for k, x, y, w in boxes if x <= 0.5001 <= x + w and y <= 0.5001 <= y + w} | {(3, 9999)}
+    for limit in (S.BROADCAST_BYTES, -1):
+        monkeypatch.setattr(S, "BROADCAST_BYTES", limit)
+        assert sorted((r.p, r.id) for r in S.join_points_to_zones(table, grid, "x", "y").collect()) == sorted(want)
+        held = S.zones_at_points(table, grid, "x", "y").collect()
+        assert sorted((r.p, z.id) for r in held for z in r.zones) == sorted(want) and len(held) == len(points)
+        assert sorted((r.s, r.id) for r in S.join_shapes_to_zones(lines, "g", grid, ["id"]).collect()) == sorted(met)
+
+
+def test_outlines_of_many_points(spark):
+    # Made-up circles of 50,000 points: one inside the zone, one around it, one across it and one apart from it.
+    def circle(x, y, r, n=50_000):
+        return [(x + r * math.cos(2 * math.pi * i / n), y + r * math.sin(2 * math.pi * i / n)) for i in range(n)]
+
+    def table(rows, key):
+        text = [(k, f"POLYGON (({_ring_text(circle(*c))}))") for k, c in rows]
+        return spark.createDataFrame(text, f"{key} string, w string").select(key, G.wkt_to_geometry(F.col("w")).alias("g"))
+
+    grid = S.zone_grid(table([("zone", (0.0, 0.0, 1.0))], "z"), "g", ["z"])
+    shapes_ = table([("inside", (0, 0, 0.999)), ("around", (0, 0, 1.001)), ("across", (1, 0, 1.0)), ("apart", (1.5, 1.5, 1.1))], "s")
+    assert sorted(r.s for r in S.join_shapes_to_zones(shapes_, "g", grid, ["z"]).collect()) == ["across", "around", "inside"]
