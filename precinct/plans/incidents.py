@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from precinct.functions import dates as D
 from precinct.operators import spatial as S
+from precinct.operators.nearest import nearest_places
 from precinct.sources import tables as T
 from precinct.storage import write_checkpoint
 
@@ -321,6 +322,16 @@ def camera_counts_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.select("District", "cameras_in_district", rank.alias("rank"))
 
 
+def complaint_camera_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each complaint pair with the planar distance to the nearest camera of any district, and that camera's place."""
+    pairs = complaints_in_districts(spark, base_dir).select(
+        "CMPLNT_NUM", "District", "CRIME_YEAR", "CRIME_MONTH", "OFNS_DESC", "Latitude", "Longitude")
+    cameras, _ = camera_pairs(spark, base_dir)
+    near = nearest_places(pairs, cameras, "Longitude", "Latitude")
+    return pairs.join(near, ["Latitude", "Longitude"], "left").select(
+        *pairs.columns, "distance", F.col("near_y").alias("camera_latitude"), F.col("near_x").alias("camera_longitude"))
+
+
 # Reference SQL (DuckDB dialect) for the district tables, stated over the pair tables
 # (views ``complaint_pairs``, ``arrest_pairs`` and ``camera_pairs``); used by the tests.
 def _in_list(values) -> str:
