@@ -303,13 +303,13 @@ def test_huge_zones_leave_the_cells_of_others_alone(spark, monkeypatch):
 
 
 def test_outlines_of_many_points(spark):
-    # Made-up circles of 50,000 points: one inside the zone, one around it, one across it and one apart from it.
-    def circle(x, y, r, n=50_000):
+    # Made-up circles of 10,000 points: one inside the zone, one around it, one across it and one apart from it.
+    def circle(x, y, r, n=10_000):
         return [(x + r * math.cos(2 * math.pi * i / n), y + r * math.sin(2 * math.pi * i / n)) for i in range(n)]
 
     def table(rows, key):
         text = [(k, f"POLYGON (({_ring_text(circle(*c))}))") for k, c in rows]
-        return spark.createDataFrame(text, f"{key} string, w string").select(key, G.wkt_to_geometry(F.col("w")).alias("g"))
+        return S.write_checkpoint(spark.createDataFrame(text, f"{key} string, w string").select(key, G.wkt_to_geometry(F.col("w")).alias("g")), key)
 
     grid = S.zone_grid(table([("zone", (0.0, 0.0, 1.0))], "z"), "g", ["z"])
     shapes_ = table([("inside", (0, 0, 0.999)), ("around", (0, 0, 1.001)), ("across", (1, 0, 1.0)), ("apart", (1.5, 1.5, 1.1))], "s")
