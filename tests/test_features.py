@@ -125,3 +125,15 @@ def test_share_map_adds_labels_of_one_name(spark):
                                 I.share_map([], []).alias("none")).first()
     assert one.named == {"pct_petit_larceny": 0.625, "pct_robbery": 0.25, "pct_petit__larceny": 0.0625}
     assert one.exact == dict(zip(labels, (0.5, 0.25, 0.125, 0.0625))) and one.none == {}
+
+
+def test_statistics_go_to_the_rows(spark):
+    rows = spark.createDataFrame([(1, 2021), (1, None), (2, 2021), (1, 2021)], "District int, CRIME_YEAR int")
+    joined = FE.with_statistics(rows, rows.groupBy("District", "CRIME_YEAR").count(), ["District", "CRIME_YEAR"])
+    assert sorted(map(tuple, joined.collect()), key=str) == [(1, 2021, 2), (1, 2021, 2), (1, None, None), (2, 2021, 1)]
+
+
+def test_complaint_features_do_not_sort_complaints(spark, small, capsys):
+    FE.build_complaint_features(spark, small, 15).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
