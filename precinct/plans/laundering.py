@@ -118,6 +118,9 @@ def attempt_summary(lines: DataFrame) -> DataFrame:
 
     An attempt holds the transaction lines after its BEGIN line, up to the next BEGIN or END
     line or the file's end. An account with a null part is not counted.
+
+    Each table of one row per attempt is written before they join, so no task sorts
+    transactions for one of them while it holds the groups of another.
     """
     v = F.col("value")
     begin = v.contains(BEGIN_MARK)
@@ -126,10 +129,11 @@ def attempt_summary(lines: DataFrame) -> DataFrame:
                               .where("begin_line IS NOT NULL").drop("_set"), "attempt_lines")
     keys = ["source_file", "begin_line"]
     attempts = filled.where(begin).select(*keys, F.get(F.split(v, " - ", -1), 1).alias("Suspicious_Type"))
-    ends = filled.where(v.contains(END_MARK) & ~begin).groupBy(*keys).agg(F.min("line_no").alias("_end"))
+    ends = write_checkpoint(filled.where(v.contains(END_MARK) & ~begin).groupBy(*keys).agg(F.min("line_no").alias("_end")), "attempt_ends")
 
     inside = filled.where(~begin).join(ends, keys, "left").where("_end IS NULL OR line_no < _end")
     rows = enrich_times(inside.select(*keys, *split_fields(v)).where(F.col("Timestamp").rlike("^" + TIMESTAMP_SHAPE)))
+    rows = write_checkpoint(rows.select(*keys, "From_ID", "From_Account", "To_ID", "To_Account", "Currency", "Amount", "event_time"), "attempt_rows")
     sides = F.array(*(F.struct(F.lit(side).alias("side"), F.when(F.col(f"{side}_ID").isNotNull() & F.col(f"{side}_Account").isNotNull(),
                       F.struct(F.col(f"{side}_ID").alias("bank"), F.col(f"{side}_Account").alias("account"))).alias("held"))
                       for side in ("From", "To")))
@@ -142,7 +146,9 @@ def attempt_summary(lines: DataFrame) -> DataFrame:
         F.count_distinct("held").alias("accounts"), F.min("low").alias("first_time"), F.max("high").alias("last_time"))
     amounts = (rows.where("Currency IS NOT NULL").groupBy(*keys, "Currency").agg(F.sum("Amount").alias("total")).groupBy(*keys)
                .agg(F.map_from_entries(F.collect_list(F.struct("Currency", "total"))).alias("amounts")))
-    out = attempts.join(ends, keys, "left").join(facts, keys, "left").join(amounts, keys, "left")
+    out = attempts.join(ends, keys, "left")
+    for name, table in (("attempt_facts", facts), ("attempt_amounts", amounts)):
+        out = out.join(write_checkpoint(table, name), keys, "left")
     return out.select(*keys, "Suspicious_Type", F.col("_end").isNotNull().alias("closed"),
                       *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("transactions", "senders", "receivers", "accounts")),
                       "first_time", "last_time", F.coalesce("amounts", F.create_map().cast("map<string,double>")).alias("amounts"))
