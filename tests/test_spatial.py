@@ -314,3 +314,12 @@ def test_outlines_of_many_points(spark):
     grid = S.zone_grid(table([("zone", (0.0, 0.0, 1.0))], "z"), "g", ["z"])
     shapes_ = table([("inside", (0, 0, 0.999)), ("around", (0, 0, 1.001)), ("across", (1, 0, 1.0)), ("apart", (1.5, 1.5, 1.1))], "s")
     assert sorted(r.s for r in S.join_shapes_to_zones(shapes_, "g", grid, ["z"]).collect()) == ["across", "around", "inside"]
+
+
+def test_distance_is_worked_out_once(spark, capsys):
+    points = spark.createDataFrame([(0.0, 0.0), (3.0, 0.5)], "x double, y double")
+    square = spark.createDataFrame([(1, "POLYGON ((1 0, 2 0, 2 1, 1 1, 1 0))")], "id int, wkt string")
+    near = S.join_points_within_distance(points, square.withColumn("g", G.wkt_to_geometry(F.col("wkt"))), "g", ["id"], "x", "y", 1.0)
+    near.explain(True)
+    assert capsys.readouterr().out.split("Physical Plan")[1].count("SQRT(") == 1
+    assert sorted((r.x, r.id, r.distance) for r in near.collect()) == [(0.0, 1, 1.0), (3.0, 1, 1.0)]
