@@ -2,10 +2,12 @@ import math
 from collections import defaultdict
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from precinct.plans import features as FE
+from precinct.plans import shapes as SH
 
 
 def _rank_ok(values, p, got):
@@ -137,3 +139,22 @@ def test_complaint_features_do_not_sort_complaints(spark, small, capsys):
     FE.build_complaint_features(spark, small, 15).explain()
     plan = capsys.readouterr().out
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("query", ["building_features"])
+def test_complaints_are_not_sorted_to_meet_district_statistics(spark, small, monkeypatch, capsys, query):
+    written = []
+    frame = type(spark.range(1))
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: written.append(df) or write(df)))
+    FE.complaint_features(spark, small)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        getattr(SH, query)(spark, small)
+        capsys.readouterr()
+        written[-1].explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "crimes_in_group" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
