@@ -141,7 +141,7 @@ def test_complaint_features_do_not_sort_complaints(spark, small, capsys):
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("query", ["building_features", "building_complaint_features"])
+@pytest.mark.parametrize("query", ["building_features", "building_complaint_features", "landmark_complaint_features"])
 def test_complaints_are_not_sorted_to_meet_district_statistics(spark, small, monkeypatch, capsys, query):
     written = []
     frame = type(spark.range(1))
