@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from precinct.llm.encoders import Vocabulary, encoder, safe_chunks
@@ -27,12 +27,20 @@ def library(vocabulary_path):
     return Tokenizer.from_file(vocabulary_path)
 
 
+@example("a \ud800")
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.one_of(st.characters(max_codepoint=0x24F), st.sampled_from(" \n'　é世<|>"), st.characters()), max_size=60))
 def test_ids_equal_the_library(text):
     path = str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
     own = encoder(Vocabulary.read(path))
-    assert np.frombuffer(own.ids(text), "<u4").tolist() == own.library.encode(text, add_special_tokens=False).ids
+    try:
+        expected = own.library.encode(text, add_special_tokens=False).ids
+    except TypeError:
+        # Half a surrogate pair is no text for the library, so it must be none here either.
+        with pytest.raises(TypeError):
+            own.ids(text)
+    else:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == expected
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
