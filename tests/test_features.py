@@ -109,6 +109,23 @@ def test_model_table_has_no_fan_out(spark, small):
     assert mt.where(F.col("quarter") != F.ceil(F.col("CRIME_MONTH") / 3)).count() == 0
 
 
+def test_model_table_sends_district_tables_to_the_complaints(spark, small, tmp_path, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = FE.model_table(spark, small, path=f"{tmp_path}/table")
+        capsys.readouterr()
+        rows.explain()
+        plan = capsys.readouterr().out
+        written = spark.read.parquet(f"{tmp_path}/table")
+        assert written.dtypes == rows.dtypes
+        got, want = (sorted(r.row for r in t.select(F.to_json(F.struct("*")).alias("row")).collect()) for t in (rows, written))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == want and got
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_arrest_features_roll_up(spark, small):
     from precinct.plans import incidents as I
     out = FE.arrest_features(spark, small)
